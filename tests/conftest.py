@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import SparkSession
@@ -55,7 +55,9 @@ def _norm(v):
             return (1, "nan")
         return (1, repr(round(v, 9)))
     if isinstance(v, datetime):
-        return (1, v.replace(tzinfo=None).isoformat() if v.tzinfo is None else v.astimezone().isoformat())
+        # Spark returns naive local times, DuckDB aware ones: compare the instants in UTC.
+        aware = v.astimezone() if v.tzinfo is None else v
+        return (1, aware.astimezone(timezone.utc).replace(tzinfo=None).isoformat())
     return (1, repr(v) if not isinstance(v, str) else v)
 
 
