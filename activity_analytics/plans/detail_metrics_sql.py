@@ -48,3 +48,5 @@ SELECT d.mid, d.field,
        (SELECT c.value FROM cumulative c WHERE c.field = d.field AND c.weight > 0 AND c.upto > d.point
         ORDER BY c.position LIMIT 1) AS value
 FROM draws d"""
+
+COMPACT_CLOSED_DAYS_SQL = "SELECT mid, uid, appid, area, os, ch, type, vs, logdate, loghour, ts FROM dau_detail"

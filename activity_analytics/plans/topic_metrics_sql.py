@@ -9,20 +9,20 @@ collectors' zone.
 from __future__ import annotations
 
 
-def _text(member: str) -> str:
+def json_text_sql(member: str) -> str:
     return (f"CASE WHEN json_type(j, '$.{member}') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') "
             f"THEN json_extract_string(j, '$.{member}') END AS {member}")
 
 
-def _int32(member: str) -> str:
+def json_int32_sql(member: str) -> str:
     return (f"CASE WHEN json_type(j, '$.{member}') IN ('BIGINT', 'UBIGINT') "
             f"THEN TRY_CAST(json_extract_string(j, '$.{member}') AS INTEGER) END AS {member}")
 
 
-_TS = ("CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') "
+JSON_TS_SQL = ("CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') "
        "THEN TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) END AS ts")
 
-_OBJECT = ("CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' "
+JSON_OBJECT_SQL = ("CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' "
            "THEN value::JSON END END AS j")
 
 _LOCAL = "make_timestamp((ts + 28800000) * 1000)"
@@ -30,9 +30,9 @@ _LOCAL = "make_timestamp((ts + 28800000) * 1000)"
 BOUND_LAUNCHES_SQL = f"""
 bound_launches AS (
   SELECT topic_partition, topic_offset, append_time, value,
-         {', '.join(_text(m) for m in ('mid', 'uid', 'appid', 'area', 'os', 'ch', 'type', 'vs'))},
-         {_TS}, j IS NULL AS bad_json
-  FROM (SELECT *, {_OBJECT} FROM topic_records WHERE topic = 'app_startup')
+         {', '.join(json_text_sql(m) for m in ('mid', 'uid', 'appid', 'area', 'os', 'ch', 'type', 'vs'))},
+         {JSON_TS_SQL}, j IS NULL AS bad_json
+  FROM (SELECT *, {JSON_OBJECT_SQL} FROM topic_records WHERE topic = 'app_startup')
 ),
 launches AS (
   SELECT * EXCLUDE (bad_json), strftime({_LOCAL}, '%Y-%m-%d') AS log_date, strftime({_LOCAL}, '%H') AS log_hour
@@ -42,10 +42,10 @@ launches AS (
 BOUND_EVENTS_SQL = f"""
 bound_events AS (
   SELECT topic_partition, topic_offset, value,
-         {', '.join(_text(m) for m in ('mid', 'uid', 'appid', 'area', 'os', 'type', 'evid'))},
-         {', '.join(_int32(m) for m in ('pgid', 'npgid', 'itemid'))},
-         {_TS}, j IS NULL AS bad_json
-  FROM (SELECT *, {_OBJECT} FROM topic_records WHERE topic = 'app_event')
+         {', '.join(json_text_sql(m) for m in ('mid', 'uid', 'appid', 'area', 'os', 'type', 'evid'))},
+         {', '.join(json_int32_sql(m) for m in ('pgid', 'npgid', 'itemid'))},
+         {JSON_TS_SQL}, j IS NULL AS bad_json
+  FROM (SELECT *, {JSON_OBJECT_SQL} FROM topic_records WHERE topic = 'app_event')
 ),
 events AS (
   SELECT * EXCLUDE (bad_json), strftime({_LOCAL}, '%Y-%m-%d') AS log_date, strftime({_LOCAL}, '%H') AS log_hour
@@ -140,7 +140,7 @@ SELECT log_date, count(*) AS launches,
        max(epoch_us(append_time) // 1000 - ts) AS max_delay_ms
 FROM launches GROUP BY log_date"""
 
-MISROUTED_RECORDS_SQL = f"""WITH parsed AS (SELECT *, {_OBJECT} FROM topic_records),
+MISROUTED_RECORDS_SQL = f"""WITH parsed AS (SELECT *, {JSON_OBJECT_SQL} FROM topic_records),
 typed AS (
   SELECT topic, topic_partition, topic_offset, json_type(j, '$.type') AS kind,
          CASE WHEN json_type(j, '$.type') IS NULL OR json_type(j, '$.type') = 'NULL' THEN NULL
