@@ -69,6 +69,11 @@ def seen_store(spark: SparkSession, root: str) -> DayStore:
     return DayStore(spark, root, "log_date", SEEN_SCHEMA)
 
 
+def load_seen(store: DayStore, seen: DataFrame) -> None:
+    """Store a seen set; repeated pairs are stored once, since a seen set is a set."""
+    store.write_days(seen.select("log_date", "mid").distinct())
+
+
 def upsert_detail(store: DayStore, new_rows: DataFrame) -> DataFrame:
     """Merge ``new_rows`` into the detail table on (logdate, mid); rewrite only the days they touch.
 

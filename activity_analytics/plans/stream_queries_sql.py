@@ -6,7 +6,7 @@ window holding the pair wins and, within it, the earliest launch.
 
 from __future__ import annotations
 
-from .topic_metrics_sql import BOUND_LAUNCHES_SQL
+from .topic_metrics_sql import BOUND_EVENTS_SQL, BOUND_LAUNCHES_SQL
 
 _WINDOWED = """
 windowed AS (
@@ -63,3 +63,7 @@ SELECT topic_partition, topic_offset, value FROM topic_records WHERE topic = 'ap
 # The any-row dedup keeps an unspecified launch per pair; these are the pairs it must cover.
 DEDUP_DAILY_STREAM_ANY_ROW_PAIRS_SQL = f"""WITH {BOUND_LAUNCHES_SQL}
 SELECT DISTINCT log_date, mid FROM launches"""
+
+EVENT_LOG_STREAM_SQL = f"""WITH {BOUND_EVENTS_SQL}
+SELECT topic_partition, topic_offset, mid, uid, appid, area, os, type, evid, pgid, npgid, itemid, ts, log_date, log_hour
+FROM events"""

@@ -25,7 +25,7 @@ def _detail_copy(spark: SparkSession, data_dir: str, name: str) -> DayStore:
 
 def _seen_copy(spark: SparkSession, data_dir: str, name: str) -> DayStore:
     store = batch_jobs.seen_store(spark, f"{new_work_dir(spark, name)}/seen")
-    store.write_days(read_table(spark, data_dir, SEEN_DEVICES))
+    batch_jobs.load_seen(store, read_table(spark, data_dir, SEEN_DEVICES))
     return store
 
 
