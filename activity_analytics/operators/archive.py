@@ -40,7 +40,7 @@ def archive_rejects(lines: DataFrame) -> DataFrame:
 
 def first_launches_from_archive(lines: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:
     """Detail rows rebuilt from the archive: each device's earliest launch per local date, over all hosts."""
-    launches = usable(bind_archive_lines(lines)).where(F.col("kind") == "startup")
+    launches = usable(bind_archive_lines(lines.where(F.col("line").contains("startup"))))
     dated = with_log_date_hour(launches, tz)
     first = earliest_per_key(dated, ("log_date", "mid"), launch_order())
     return (first.withColumnRenamed("log_date", "logdate").withColumnRenamed("log_hour", "loghour")

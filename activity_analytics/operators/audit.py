@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import EVENT_TOPIC, STARTUP_TOPIC
 from ..functions import json_fields as J
+from ..functions.barrier import where_computed
 from ..functions.localtime import local_hour
 
 
@@ -19,16 +20,17 @@ def misrouted_records(records: DataFrame) -> DataFrame:
     """
     obj = records.select("topic", "topic_partition", "topic_offset",
                          J.json_object(F.col("value")).alias("_obj"))
-    member = obj.where(F.col("_obj").isNotNull()).select(
-        "topic", "topic_partition", "topic_offset", J.field(F.col("_obj"), "type").alias("_type"))
+    member = obj.select("topic", "topic_partition", "topic_offset", J.field(F.col("_obj"), "type").alias("_type"),
+                        F.col("_obj").isNotNull().alias("_is_object"))
     typed = member.select("topic", "topic_partition", "topic_offset",
                           J.any_text(F.col("_type")).alias("type"),
-                          (J.kind(F.col("_type")) == "STRING").alias("_is_string"))
+                          (J.kind(F.col("_type")) == "STRING").alias("_is_string"), "_is_object")
     startup_word = F.col("_is_string") & (F.col("type") == "startup")
     startup_any_case = F.col("_is_string") & (F.lower(F.col("type")) == "startup")
     wrong = (((F.col("topic") == STARTUP_TOPIC) & ~F.coalesce(startup_word, F.lit(False)))
              | ((F.col("topic") == EVENT_TOPIC) & F.coalesce(startup_any_case, F.lit(False))))
-    return typed.where(wrong).select("topic", "topic_partition", "topic_offset", "type")
+    return where_computed(typed, F.col("_is_object") & wrong).select("topic", "topic_partition", "topic_offset",
+                                                                      "type")
 
 
 def duplicate_messages(records: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json_fields as J
+from ..functions.barrier import where_computed
 
 REASON = "reason"
 
@@ -41,9 +42,9 @@ def bind_json_logs(df: DataFrame, text_col: str, text_fields: Sequence[str],
 
 def usable(bound: DataFrame) -> DataFrame:
     """Rows of a bound table that passed every check, without the reason column."""
-    return bound.where(F.col(REASON).isNull()).drop(REASON)
+    return where_computed(bound, F.col(REASON).isNull()).drop(REASON)
 
 
 def rejected(bound: DataFrame) -> DataFrame:
     """Rows of a bound table that failed a check, with the reason."""
-    return bound.where(F.col(REASON).isNotNull())
+    return where_computed(bound, F.col(REASON).isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..config import COLLECTOR_TZ, DETAIL_COLUMNS
 from ..operators import archive as archive_ops
 from ..operators import collector, dedup
+from ..operators.binding import rejected
 from ..operators.launches import bind_launches, dated_launches, to_dau_detail
 from ..schemas import DETAIL_SCHEMA, SEEN_SCHEMA
 from ..sources import files
@@ -53,8 +54,7 @@ def run_collector(uploads: DataFrame, out: CollectorOutputs, tz: str = COLLECTOR
         accepted.write.mode("append").parquet(out.collected)
         files.archive_raw_logs(accepted, out.archive)
         files.publish_by_topic(accepted, out.topics)
-        (classified.where(F.col("reason").isNotNull()).select("upload_id", "body", "reason")
-         .write.mode("append").parquet(out.quarantine))
+        collector.quarantined(classified).write.mode("append").parquet(out.quarantine)
     finally:
         classified.unpersist()
 
@@ -162,7 +162,7 @@ def run_dau_batch(records: DataFrame, detail: DayStore, seen: DayStore, quaranti
         upsert_detail(detail, rows)
         merge_seen(seen, rows.select(F.col("logdate").alias("log_date"), "mid"))
         bound = bind_launches(records, keep=("topic_partition", "topic_offset", "value"))
-        bound.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
+        rejected(bound).write.mode("append").parquet(quarantine)
         return rows
     finally:
         rows.unpersist()
