@@ -18,6 +18,7 @@ from ..operators.binding import REASON, rejected, usable
 from ..operators.launches import bind_events, with_log_date_hour
 from ..schemas import EVENT_TABLE_SCHEMA, REJECT_SCHEMA
 from ..sources.batch_log import read_batches, write_batch
+from ..sources.tables import spread
 
 EVENT_COLUMNS = ("topic_partition", "topic_offset", "mid", "uid", "appid", "area", "os", "type", "evid", "pgid",
                  "npgid", "itemid", "ts", "log_date", "log_hour")
@@ -32,7 +33,7 @@ class EventStreamJob:
         self.tz = tz
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        bound = bind_events(batch, keep=("topic_partition", "topic_offset", "value"))
+        bound = bind_events(spread(batch), keep=("topic_partition", "topic_offset", "value"))
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events = with_log_date_hour(usable(bound).drop("value"), self.tz).select(*EVENT_COLUMNS)
