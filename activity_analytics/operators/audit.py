@@ -36,10 +36,17 @@ def misrouted_records(records: DataFrame) -> DataFrame:
 def duplicate_messages(records: DataFrame) -> DataFrame:
     """Message texts stored more than once in a topic, with their number of copies.
 
-    Partial aggregation folds copies map-side, so a text repeated millions of
-    times costs one row per task in the shuffle.
+    Texts are long and copies are rare, so the shuffle is kept small in two
+    steps: group on ``(topic, xxhash64(value), length(value))`` to find candidate
+    repeats (16 bytes per record cross the network, and partial aggregation
+    folds copies map-side), then shuffle only the candidates' texts and count
+    exact equal texts, which also settles hash collisions.
     """
-    return (records.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies"))
+    keyed = records.select("topic", "value", F.xxhash64("value").alias("_h"), F.length("value").alias("_n"))
+    candidates = (keyed.groupBy("topic", "_h", "_n").agg(F.count(F.lit(1)).alias("_c"))
+                  .where(F.col("_c") > 1).drop("_c"))
+    repeated = keyed.join(candidates, ["topic", "_h", "_n"], "left_semi")
+    return (repeated.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

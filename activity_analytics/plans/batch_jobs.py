@@ -124,23 +124,29 @@ def repair_detail(store: DayStore) -> DataFrame:
 
 
 def compact_closed_days(store: DayStore, target_rows_per_file: int = 5_000_000) -> DataFrame:
-    """Rewrite each closed day (before the newest) into few files; the newest day is left untouched.
+    """Rewrite closed days (all but the newest) that are spread over too many files; leave the newest day alone.
 
-    The number of files per day follows its row count (metadata-sized: one count
-    per day), so a very large day is still written by many tasks in parallel.
+    The number of files a day needs follows its row count (one count per day
+    reaches the driver), so a very large day is still written by many tasks in
+    parallel. Days already in as few files as they need are not rewritten, so a
+    second run changes nothing.
     """
     latest = store.latest()
     if len(latest) > 1:
         newest = max(latest)
         closed = sorted(d for d in latest if d < newest)
+        file_counts = store.files(closed)
         rows = store.read(closed)
         per_day = {r[0]: r[1] for r in rows.groupBy(store.day_col).count().collect()}
-        files_needed = {d: max(1, -(-n // target_rows_per_file)) for d, n in per_day.items()}
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(max(files_needed.values())))
-        limit = F.create_map(*[x for d, n in files_needed.items() for x in (F.lit(d), F.lit(n))])
-        bucketed = rows.withColumn("_file", F.pmod(spread, F.element_at(limit, F.col(store.day_col))))
-        out = bucketed.repartition(sum(files_needed.values()), store.day_col, "_file").drop("_file")
-        store.write_days(out)
+        needed = {d: max(1, -(-n // target_rows_per_file)) for d, n in per_day.items()}
+        crowded = sorted(d for d, n in needed.items() if file_counts.get((d, latest[d]), 0) > n)
+        if crowded:
+            rows = rows.where(F.col(store.day_col).isin(crowded))
+            spread_key = F.xxhash64(*[F.col(c) for c in rows.columns])
+            limit = F.create_map(*[x for d in crowded for x in (F.lit(d), F.lit(needed[d]))])
+            bucketed = rows.withColumn("_file", F.pmod(spread_key, F.element_at(limit, F.col(store.day_col))))
+            store.write_days(bucketed.repartition(sum(needed[d] for d in crowded), store.day_col, "_file")
+                             .drop("_file"))
     return store.read()
 
 

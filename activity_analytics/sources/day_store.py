@@ -34,26 +34,39 @@ class DayStore:
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         self._pattern = re.compile(rf"/{re.escape(day_col)}=([^/]*)/{VERSION}=(-?\d+)/")
 
-    def versions(self) -> dict[str, list[int]]:
-        """``day -> sorted versions`` present on storage."""
+    def files(self, days: Iterable[str] | None = None) -> dict[tuple[str, int], int]:
+        """``(day, version) -> number of data files``, listing only the folders of ``days`` when given."""
+        if days is not None:
+            days = sorted(set(days))
+            if not days:
+                return {}
+            path = f"{self.root}/{self.day_col}={{{','.join(days)}}}"
+            reader = self.spark.read.option("basePath", self.root)
+        else:
+            path, reader = self.root, self.spark.read
         try:
-            files = self.spark.read.parquet(self.root).inputFiles()
+            listed = reader.schema(self._file_schema()).parquet(path).inputFiles()
         except AnalysisException:
             return {}
-        found: dict[str, set[int]] = {}
-        for f in files:
+        counts: dict[tuple[str, int], int] = {}
+        for f in listed:
             m = self._pattern.search(f)
             if m:
-                found.setdefault(unquote(m.group(1)), set()).add(int(m.group(2)))
+                key = (unquote(m.group(1)), int(m.group(2)))
+                counts[key] = counts.get(key, 0) + 1
+        return counts
+
+    def versions(self, days: Iterable[str] | None = None) -> dict[str, list[int]]:
+        """``day -> sorted versions`` present on storage."""
+        found: dict[str, set[int]] = {}
+        for day, version in self.files(days):
+            found.setdefault(day, set()).add(version)
         return {d: sorted(v) for d, v in found.items()}
 
     def latest(self, days: Iterable[str] | None = None, max_version: int | None = None) -> dict[str, int]:
         """Newest version of each day (optionally only ``days``, only versions up to ``max_version``)."""
-        wanted = None if days is None else set(days)
         out = {}
-        for day, versions in self.versions().items():
-            if wanted is not None and day not in wanted:
-                continue
+        for day, versions in self.versions(days).items():
             usable = [v for v in versions if max_version is None or v <= max_version]
             if usable:
                 out[day] = usable[-1]

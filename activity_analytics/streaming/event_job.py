@@ -17,7 +17,7 @@ from ..config import COLLECTOR_TZ
 from ..operators.binding import REASON, rejected, usable
 from ..operators.launches import bind_events, with_log_date_hour
 from ..schemas import EVENT_TABLE_SCHEMA, REJECT_SCHEMA
-from ..sources.batch_log import read_batches, write_batch
+from ..sources.batch_log import claim_output, read_batches, write_batch
 from ..sources.tables import spread
 
 EVENT_COLUMNS = ("topic_partition", "topic_offset", "mid", "uid", "appid", "area", "os", "type", "evid", "pgid",
@@ -44,6 +44,7 @@ class EventStreamJob:
             bound.unpersist()
 
     def start(self, records: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        claim_output(self.spark, self.target, checkpoint)
         return (records.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 

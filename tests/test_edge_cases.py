@@ -139,3 +139,22 @@ def test_archive_lines_blank_and_broken(spark):
     kinds = {r.mid: (r.kind, r.pgid) for r in archive.replay_archive(df).collect()}
     assert kinds == {"a": ("startup", None), "b": ("event", 3)}
     assert archive.archive_rejects(df).count() == 2
+
+
+def test_outputs_refuse_a_second_checkpoint(spark, tmp_path):
+    import pytest
+    from activity_analytics.sources.batch_log import claim_output
+    root = str(tmp_path / "out")
+    claim_output(spark, root, "/ck/one")
+    claim_output(spark, root, "/ck/one")
+    with pytest.raises(ValueError):
+        claim_output(spark, root, "/ck/two")
+
+
+def test_duplicate_messages_counts_exact_texts(spark):
+    rows = [("t", 0, i, datetime(2024, 3, 10), v) for i, v in enumerate(["a", "a", "b", "ab", "ab", "ab", "c"])]
+    rows.append(("u", 0, 9, datetime(2024, 3, 10), "a"))
+    from activity_analytics.operators.audit import duplicate_messages
+    df = spark.createDataFrame(rows, "topic string, topic_partition int, topic_offset bigint, append_time timestamp, "
+                                     "value string")
+    assert sorted(tuple(r) for r in duplicate_messages(df).collect()) == [("t", "a", 2), ("t", "ab", 3)]
