@@ -19,19 +19,29 @@ from .binding import REASON, bind_json_logs, rejected, usable
 RECORD_POSITION = ("topic_partition", "topic_offset")
 
 
-def bind_launches(records: DataFrame, keep: Sequence[str] = RECORD_POSITION) -> DataFrame:
-    """Every startup-topic record with typed launch fields and a reject ``reason``."""
+def _with_mid(fields: Sequence[str]) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(["mid", *fields]))
+
+
+def bind_launches(records: DataFrame, keep: Sequence[str] = RECORD_POSITION,
+                  fields: Sequence[str] = LAUNCH_TEXT_FIELDS) -> DataFrame:
+    """Every startup-topic record with typed launch fields and a reject ``reason``.
+
+    ``fields`` limits the text fields bound (``mid`` and ``ts`` always are):
+    queries that need few fields skip extracting the others.
+    """
     startup = records.where(F.col("topic") == STARTUP_TOPIC)
-    return bind_json_logs(startup, "value", LAUNCH_TEXT_FIELDS, keep=keep)
+    return bind_json_logs(startup, "value", _with_mid(fields), keep=keep)
 
 
-def parse_startup_logs(records: DataFrame, keep: Sequence[str] = RECORD_POSITION) -> DataFrame:
+def parse_startup_logs(records: DataFrame, keep: Sequence[str] = RECORD_POSITION,
+                       fields: Sequence[str] = LAUNCH_TEXT_FIELDS) -> DataFrame:
     """Valid launches: position columns, ``mid .. vs`` as text and ``ts`` as bigint.
 
     The ``type`` field is not checked, so event logs routed to the startup topic
     appear as launches, as the collector's routing made them.
     """
-    return usable(bind_launches(records, keep))
+    return usable(bind_launches(records, keep, fields))
 
 
 def startup_log_rejects(records: DataFrame) -> DataFrame:
@@ -46,10 +56,10 @@ def with_log_date_hour(df: DataFrame, tz: str = COLLECTOR_TZ, ts_col: str = "ts"
     return df.withColumn("log_date", local_date(ts, tz)).withColumn("log_hour", local_hour(ts, tz))
 
 
-def dated_launches(records: DataFrame, tz: str = COLLECTOR_TZ,
-                   keep: Sequence[str] = RECORD_POSITION) -> DataFrame:
+def dated_launches(records: DataFrame, tz: str = COLLECTOR_TZ, keep: Sequence[str] = RECORD_POSITION,
+                   fields: Sequence[str] = LAUNCH_TEXT_FIELDS) -> DataFrame:
     """Valid launches with their local date and hour."""
-    return with_log_date_hour(parse_startup_logs(records, keep), tz)
+    return with_log_date_hour(parse_startup_logs(records, keep, fields), tz)
 
 
 def to_dau_detail(dated: DataFrame) -> DataFrame:
@@ -58,15 +68,18 @@ def to_dau_detail(dated: DataFrame) -> DataFrame:
     return renamed.select(*DETAIL_COLUMNS)
 
 
-def bind_events(records: DataFrame, keep: Sequence[str] = RECORD_POSITION) -> DataFrame:
+def bind_events(records: DataFrame, keep: Sequence[str] = RECORD_POSITION,
+                fields: Sequence[str] = EVENT_TEXT_FIELDS, int_fields: Sequence[str] = EVENT_INT_FIELDS) -> DataFrame:
     """Every event-topic record with typed event fields and a reject ``reason``."""
     events = records.where(F.col("topic") == EVENT_TOPIC)
-    return bind_json_logs(events, "value", EVENT_TEXT_FIELDS, EVENT_INT_FIELDS, keep=keep)
+    return bind_json_logs(events, "value", _with_mid(fields), int_fields, keep=keep)
 
 
-def parse_event_logs(records: DataFrame, keep: Sequence[str] = RECORD_POSITION) -> DataFrame:
+def parse_event_logs(records: DataFrame, keep: Sequence[str] = RECORD_POSITION,
+                     fields: Sequence[str] = EVENT_TEXT_FIELDS,
+                     int_fields: Sequence[str] = EVENT_INT_FIELDS) -> DataFrame:
     """Valid in-app actions of the event topic; ``pgid``, ``npgid``, ``itemid`` as ints."""
-    return usable(bind_events(records, keep))
+    return usable(bind_events(records, keep, fields, int_fields))
 
 
 def event_log_rejects(records: DataFrame) -> DataFrame:
@@ -75,7 +88,7 @@ def event_log_rejects(records: DataFrame) -> DataFrame:
     return rejected(bound).select(*RECORD_POSITION, "value", REASON)
 
 
-def dated_events(records: DataFrame, tz: str = COLLECTOR_TZ,
-                 keep: Sequence[str] = RECORD_POSITION) -> DataFrame:
+def dated_events(records: DataFrame, tz: str = COLLECTOR_TZ, keep: Sequence[str] = RECORD_POSITION,
+                 fields: Sequence[str] = EVENT_TEXT_FIELDS, int_fields: Sequence[str] = EVENT_INT_FIELDS) -> DataFrame:
     """Valid in-app actions with their local date and hour."""
-    return with_log_date_hour(parse_event_logs(records, keep), tz)
+    return with_log_date_hour(parse_event_logs(records, keep, fields, int_fields), tz)

@@ -81,21 +81,27 @@ def upsert_detail(store: DayStore, new_rows: DataFrame) -> DataFrame:
     rows stay as they are. Writing the same rows again gives the same table.
     Returns the table as it reads after the upsert.
     """
-    new_rows = new_rows.select(*DETAIL_COLUMNS)
-    days = [r[0] for r in new_rows.select("logdate").distinct().collect()]
-    if days:
-        old = store.read(days)
-        kept = old.join(new_rows.select("logdate", "mid").distinct(), ["logdate", "mid"], "left_anti")
-        store.write_days(kept.unionByName(new_rows))
+    new_rows = new_rows.select(*DETAIL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r[0] for r in new_rows.select("logdate").distinct().collect()]
+        if days:
+            old = store.read(days)
+            kept = old.join(new_rows.select("logdate", "mid").distinct(), ["logdate", "mid"], "left_anti")
+            store.write_days(kept.unionByName(new_rows))
+    finally:
+        new_rows.unpersist()
     return store.read()
 
 
 def merge_seen(store: DayStore, dated: DataFrame) -> DataFrame:
     """Add launches' (log_date, mid) pairs to the stored seen set as a distinct union."""
-    pairs = dated.select("log_date", "mid").distinct()
-    days = [r[0] for r in pairs.select("log_date").distinct().collect()]
-    if days:
-        store.write_days(dedup.merge_seen_devices(store.read(days), pairs))
+    pairs = dated.select("log_date", "mid").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r[0] for r in pairs.select("log_date").distinct().collect()]
+        if days:
+            store.write_days(dedup.merge_seen_devices(store.read(days), pairs))
+    finally:
+        pairs.unpersist()
     return store.read()
 
 

@@ -19,8 +19,13 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_RECORDS)
 
 
-def _dated(spark: SparkSession, data_dir: str, tz: str = COLLECTOR_TZ) -> DataFrame:
-    return launches.dated_launches(_records(spark, data_dir), tz)
+def _dated(spark: SparkSession, data_dir: str, fields=("mid",), keep=()) -> DataFrame:
+    """Valid dated launches with only the text fields a query needs (``mid`` and ``ts`` always)."""
+    return launches.dated_launches(_records(spark, data_dir), COLLECTOR_TZ, keep=keep, fields=fields)
+
+
+def _all_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return launches.dated_launches(_records(spark, data_dir), COLLECTOR_TZ)
 
 
 def parse_startup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,20 +37,21 @@ def startup_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_log_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dated(spark, data_dir).select("topic_partition", "topic_offset", "mid", "ts", "log_date", "log_hour")
+    return _dated(spark, data_dir, keep=("topic_partition", "topic_offset")).select(
+        "topic_partition", "topic_offset", "mid", "ts", "log_date", "log_hour")
 
 
 def to_dau_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return launches.to_dau_detail(_dated(spark, data_dir))
+    return launches.to_dau_detail(_all_dated(spark, data_dir))
 
 
 def first_launch_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.first_launch_per_day(_dated(spark, data_dir))
+    return dedup.first_launch_per_day(_all_dated(spark, data_dir))
 
 
 def drop_seen_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = read_table(spark, data_dir, SEEN_DEVICES)
-    kept = dedup.drop_seen_devices(_dated(spark, data_dir), seen)
+    kept = dedup.drop_seen_devices(_all_dated(spark, data_dir), seen)
     return kept.select("topic_partition", "topic_offset", "mid", "uid", "appid", "area", "os", "ch", "type",
                        "vs", "ts", "log_date", "log_hour")
 
@@ -55,15 +61,17 @@ def daily_active_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_active_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.hourly_active_from_launches(launches.parse_startup_logs(_records(spark, data_dir)), COLLECTOR_TZ)
+    valid = launches.parse_startup_logs(_records(spark, data_dir), keep=(), fields=("mid",))
+    return metrics.hourly_active_from_launches(valid, COLLECTOR_TZ)
 
 
 def hourly_active_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.hourly_active_from_launches(launches.parse_startup_logs(_records(spark, data_dir)), "UTC")
+    valid = launches.parse_startup_logs(_records(spark, data_dir), keep=(), fields=("mid",))
+    return metrics.hourly_active_from_launches(valid, "UTC")
 
 
 def _first_launches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.first_launch_per_day(_dated(spark, data_dir))
+    return dedup.first_launch_per_day(_all_dated(spark, data_dir))
 
 
 def daily_active_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +91,7 @@ def daily_active_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_uids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.daily_active_uids(_dated(spark, data_dir))
+    return metrics.daily_active_uids(_dated(spark, data_dir, fields=("mid", "uid")))
 
 
 def hourly_launches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +103,7 @@ def new_devices_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = launches.dated_launches(_records(spark, data_dir), keep=("append_time",))
-    return metrics.late_records(dated, COLLECTOR_TZ)
+    return metrics.late_records(_dated(spark, data_dir, keep=("append_time",)), COLLECTOR_TZ)
 
 
 def approx_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +111,7 @@ def approx_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.approx_daily_active_by_area(_dated(spark, data_dir))
+    return metrics.approx_daily_active_by_area(_dated(spark, data_dir, fields=("mid", "area")))
 
 
 def misrouted_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +123,7 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = launches.dated_launches(_records(spark, data_dir), keep=("append_time",))
+    dated = _dated(spark, data_dir, keep=("append_time",))
     with_batch = dated.withColumn("batch_start", window_start(F.unix_millis("append_time"), BATCH_WINDOW_MS))
     return audit.stream_batch_divergence(with_batch, COLLECTOR_TZ)
 
@@ -126,17 +133,21 @@ def parse_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return actions.daily_event_counts(launches.dated_events(_records(spark, data_dir)))
+    events = launches.dated_events(_records(spark, data_dir), keep=(), fields=("evid",), int_fields=())
+    return actions.daily_event_counts(events)
 
 
 def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return actions.page_transition_counts(launches.parse_event_logs(_records(spark, data_dir)))
+    events = launches.parse_event_logs(_records(spark, data_dir), keep=(), fields=(), int_fields=("pgid", "npgid"))
+    return actions.page_transition_counts(events)
 
 
 def top_items_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return actions.top_items_per_day(launches.dated_events(_records(spark, data_dir)))
+    events = launches.dated_events(_records(spark, data_dir), keep=(), fields=(), int_fields=("itemid",))
+    return actions.top_items_per_day(events)
 
 
 def device_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _records(spark, data_dir)
-    return actions.device_day_summary(launches.dated_launches(records), launches.dated_events(records))
+    return actions.device_day_summary(launches.dated_launches(records, keep=(), fields=()),
+                                      launches.dated_events(records, keep=(), fields=(), int_fields=()))

@@ -24,7 +24,7 @@ from ..operators.launches import dated_launches
 
 def any_row_dedup(records: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:
     """One launch per (log_date, mid) over the stream: ``log_date, mid, ts, log_hour``."""
-    dated = dated_launches(records, tz, keep=())
+    dated = dated_launches(records, tz, keep=(), fields=("mid",))
     return dated.select("log_date", "mid", "ts", "log_hour").dropDuplicates(["log_date", "mid"])
 
 
@@ -38,7 +38,7 @@ def start_any_row_dedup(records: DataFrame, output: str, checkpoint: str, tz: st
 
 def daily_active_counts(records: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:
     """Streaming distinct devices per local date: dedup state on (log_date, mid), then a count per date."""
-    dated = dated_launches(records, tz, keep=())
+    dated = dated_launches(records, tz, keep=(), fields=("mid",))
     return (dated.select("log_date", "mid").dropDuplicates(["log_date", "mid"])
             .groupBy("log_date").agg(F.count(F.lit(1)).alias("dau")))
 
