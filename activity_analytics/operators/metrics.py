@@ -107,3 +107,29 @@ def approx_daily_active(dated: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
 def approx_daily_active_by_area(dated: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Approximate distinct devices per (local date, area)."""
     return dated.groupBy("log_date", "area").agg(F.approx_count_distinct("mid", rsd).alias("approx_devices"))
+
+
+def device_retention(dated: DataFrame, seen: DataFrame, after_days=(1, 7)) -> DataFrame:
+    """Per cohort date: new devices (as in :func:`new_devices_per_day`) and how many launch again N days later.
+
+    The join pairs each new device with its distinct active dates (at most one
+    row per device and day, so a hot device adds no more than its active days).
+    """
+    first = dated.groupBy("mid").agg(F.min("log_date").alias("cohort_date"))
+    earliest_seen = seen.groupBy("mid").agg(F.min("log_date").alias("seen_first"))
+    cohort = (first.join(earliest_seen, "mid", "left")
+              .where(F.col("seen_first").isNull() | (F.col("seen_first") >= F.col("cohort_date")))
+              .select("mid", "cohort_date"))
+    active = dated.select("log_date", "mid").distinct()
+    gaps = (cohort.join(active, "mid")
+            .withColumn("_gap", F.datediff(F.to_date("log_date"), F.to_date("cohort_date"))))
+    counts = [F.countDistinct(F.when(F.col("_gap") == 0, F.col("mid"))).alias("cohort_devices")]
+    counts += [F.countDistinct(F.when(F.col("_gap") == n, F.col("mid"))).alias(f"returned_day_{n}")
+               for n in after_days]
+    return gaps.groupBy(F.col("cohort_date").alias("log_date")).agg(*counts)
+
+
+def weekly_active(dated: DataFrame) -> DataFrame:
+    """Distinct devices per ISO week of the local date: ``week_start`` (the Monday), ``devices``."""
+    week = F.date_trunc("week", F.to_date("log_date")).cast("date").cast("string")
+    return dated.groupBy(week.alias("week_start")).agg(F.countDistinct("mid").alias("devices"))

@@ -151,3 +151,11 @@ def device_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _records(spark, data_dir)
     return actions.device_day_summary(launches.dated_launches(records, keep=(), fields=()),
                                       launches.dated_events(records, keep=(), fields=(), int_fields=()))
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.device_retention(_dated(spark, data_dir), read_table(spark, data_dir, SEEN_DEVICES))
+
+
+def weekly_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.weekly_active(_dated(spark, data_dir))

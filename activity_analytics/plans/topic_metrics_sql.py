@@ -191,3 +191,24 @@ EXACT_DAILY_ACTIVE_SQL = DAILY_ACTIVE_FROM_TOPIC_SQL
 
 EXACT_DAILY_ACTIVE_BY_AREA_SQL = f"""WITH {BOUND_LAUNCHES_SQL}
 SELECT log_date, area, count(DISTINCT mid) AS devices FROM launches GROUP BY ALL"""
+
+DEVICE_RETENTION_SQL = f"""WITH {BOUND_LAUNCHES_SQL},
+first_dates AS (SELECT mid, min(log_date) AS cohort_date FROM launches GROUP BY mid),
+cohort AS (
+  SELECT * FROM first_dates f
+  WHERE NOT EXISTS (SELECT 1 FROM seen_devices s WHERE s.mid = f.mid AND s.log_date < f.cohort_date)
+),
+active AS (SELECT DISTINCT log_date, mid FROM launches),
+gaps AS (
+  SELECT c.cohort_date, c.mid, date_diff('day', c.cohort_date::DATE, a.log_date::DATE) AS gap
+  FROM cohort c JOIN active a USING (mid)
+)
+SELECT cohort_date AS log_date,
+       count(DISTINCT mid) FILTER (WHERE gap = 0) AS cohort_devices,
+       count(DISTINCT mid) FILTER (WHERE gap = 1) AS returned_day_1,
+       count(DISTINCT mid) FILTER (WHERE gap = 7) AS returned_day_7
+FROM gaps GROUP BY cohort_date"""
+
+WEEKLY_ACTIVE_SQL = f"""WITH {BOUND_LAUNCHES_SQL}
+SELECT strftime(date_trunc('week', log_date::DATE), '%Y-%m-%d') AS week_start, count(DISTINCT mid) AS devices
+FROM launches GROUP BY ALL"""
