@@ -8,13 +8,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job of this package relies on: adaptive execution (coalescing and
-# skew-join splitting), dynamic partition overwrite for day rewrites, and no web UI.
+# Settings the jobs of this package rely on: adaptive execution (coalescing small
+# shuffle partitions and splitting skewed join partitions), dynamic partition
+# overwrite for day rewrites, streaming state kept in RocksDB (the dedup state
+# grows with every (date, device) pair, and RocksDB keeps it off the JVM heap),
+# and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
