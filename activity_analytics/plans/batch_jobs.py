@@ -106,13 +106,15 @@ def merge_seen(store: DayStore, dated: DataFrame) -> DataFrame:
 
 
 def rebuild_seen(spark: SparkSession, store: DayStore, detail: DataFrame) -> DataFrame:
-    """Replace the stored seen set with the detail table's distinct pairs; days absent from the detail table are emptied."""
+    """Replace the stored seen set with the detail table's distinct pairs.
+
+    Days the detail table does not hold get an empty new version.
+    """
     pairs = dedup.rebuild_seen_devices(detail)
     stale = sorted(set(store.latest()) - {r[0] for r in pairs.select("log_date").distinct().collect()})
     version = store.next_version()
     store.write_days(pairs, version=version)
     if stale:
-        # Days the detail table no longer holds get an empty new version.
         for day in stale:
             empty_path = f"{store.root}/{store.day_col}={day}/version={version}"
             spark.createDataFrame([], "mid string").write.mode("overwrite").parquet(empty_path)

@@ -23,7 +23,8 @@ logs AS (
 )"""
 
 REPLAY_ARCHIVE_SQL = f"""WITH {_ARCHIVE}
-SELECT host, log_file, kind, mid, uid, appid, area, os, ch, type, vs, evid, pgid, npgid, itemid, ts, log_date FROM logs"""
+SELECT host, log_file, kind, mid, uid, appid, area, os, ch, type, vs, evid, pgid, npgid, itemid, ts, log_date
+FROM logs"""
 
 DAU_BACKFILL_FROM_ARCHIVE_SQL = f"""WITH {_ARCHIVE}
 SELECT mid, uid, appid, area, os, ch, type, vs, log_date AS logdate, log_hour AS loghour, ts FROM logs

@@ -47,7 +47,8 @@ windows AS (
   FROM topic_records WHERE topic = 'app_startup'
 ),
 per_window AS (SELECT batch_start, count(*) AS emitted FROM kept GROUP BY batch_start)
-SELECT w.batch_start, coalesce(p.emitted, 0)::BIGINT AS emitted FROM windows w LEFT JOIN per_window p USING (batch_start)"""
+SELECT w.batch_start, coalesce(p.emitted, 0)::BIGINT AS emitted
+FROM windows w LEFT JOIN per_window p USING (batch_start)"""
 
 HOURLY_ACTIVE_STREAM_SQL = f"""WITH {BOUND_LAUNCHES_SQL}, {_WINDOWED}, {_KEPT},
 hours AS (SELECT log_date, log_hour, count(*) AS first_seen FROM kept GROUP BY ALL)
