@@ -1,7 +1,7 @@
 """Streaming ingest of the event topic into a typed event table partitioned by local date.
 
 Each micro-batch binds event records to typed actions, writes them under
-``events/log_date=<date>/batch=<id>`` (late records land in their own date) and
+``events/batch=<id>/log_date=<date>`` (late records land in their own date) and
 quarantines unusable records under ``rejects/batch=<id>``. Writes are keyed by the
 batch id, so a replayed micro-batch replaces its failed attempt: no record is
 lost or written twice across restarts.
