@@ -54,3 +54,16 @@ def test_archive_backfill_replaces_rebuilt_days(spark, tmp_path):
     assert_same_rows([tuple(r) for r in detail.read().collect()], kept + rebuilt, "detail")
     assert before - rebuilt_days, "some stored days are outside the archive and must stay"
     assert_same_rows([tuple(r) for r in seen.read().collect()], sorted({(r[8], r[0]) for r in rebuilt}), "seen")
+
+
+def test_rebuild_seen_empties_days_missing_from_detail(spark, tmp_path):
+    seen = batch_jobs.seen_store(spark, str(tmp_path / "seen"))
+    batch_jobs.load_seen(seen, spark.createDataFrame([("2024-01-01", "m1"), ("2024-01-02", "m2"), ("2024-01-02", "m9")],
+                                                     "log_date string, mid string"))
+    detail = spark.createDataFrame([("m2", None, None, None, None, None, None, None, "2024-01-02", "00", 5),
+                                    ("m3", None, None, None, None, None, None, None, "2024-01-03", "01", 6)],
+                                   "mid string, uid string, appid string, area string, os string, ch string, "
+                                   "type string, vs string, logdate string, loghour string, ts bigint")
+    rebuilt = batch_jobs.rebuild_seen(spark, seen, detail)
+    assert sorted(tuple(r) for r in rebuilt.collect()) == [("2024-01-02", "m2"), ("2024-01-03", "m3")]
+    assert sorted(tuple(r) for r in seen.read().collect()) == [("2024-01-02", "m2"), ("2024-01-03", "m3")]
