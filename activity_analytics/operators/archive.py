@@ -27,15 +27,24 @@ def bind_archive_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return bind_json_logs(kinded, line_col, ARCHIVE_TEXT_FIELDS, EVENT_INT_FIELDS, keep=keep)
 
 
+def replay_bound(bound: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:
+    """Usable lines of a bound archive as typed logs with their local date."""
+    return usable(bound).withColumn("log_date", local_date(F.col("ts"), tz)).select(*REPLAY_COLUMNS)
+
+
+def rejects_bound(bound: DataFrame) -> DataFrame:
+    """Unusable lines of a bound archive with the first failing check."""
+    return rejected(bound).select("host", "log_file", "line", REASON)
+
+
 def replay_archive(lines: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:
     """Usable archive lines as typed logs of both kinds with their local date."""
-    typed = usable(bind_archive_lines(lines))
-    return typed.withColumn("log_date", local_date(F.col("ts"), tz)).select(*REPLAY_COLUMNS)
+    return replay_bound(bind_archive_lines(lines), tz)
 
 
 def archive_rejects(lines: DataFrame) -> DataFrame:
     """Blank and unusable archive lines with the first failing check."""
-    return rejected(bind_archive_lines(lines)).select("host", "log_file", "line", REASON)
+    return rejects_bound(bind_archive_lines(lines))
 
 
 def first_launches_from_archive(lines: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ..config import COLLECTOR_TZ, DETAIL_COLUMNS
 from ..operators import archive as archive_ops
 from ..operators import collector, dedup
-from ..operators.binding import rejected
-from ..operators.launches import bind_launches, dated_launches, to_dau_detail
+from ..operators.binding import rejected, usable
+from ..operators.launches import bind_events, bind_launches, dated_launches, to_dau_detail
 from ..schemas import DETAIL_SCHEMA, SEEN_SCHEMA
 from ..sources import files
 from ..sources.day_store import DayStore
@@ -192,3 +192,28 @@ def run_archive_backfill(lines: DataFrame, detail: DayStore, seen: DayStore, qua
         archive_ops.archive_rejects(lines).write.mode("append").parquet(quarantine)
     finally:
         rows.unpersist()
+
+
+def run_archive_replay(lines: DataFrame, out: str, quarantine: str, tz: str = COLLECTOR_TZ) -> DataFrame:
+    """Write the archive's usable lines as typed logs (by local date) and quarantine the rest; return the logs."""
+    bound = archive_ops.bind_archive_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed = archive_ops.replay_bound(bound, tz)
+        typed.write.mode("overwrite").partitionBy("log_date").parquet(out)
+        archive_ops.rejects_bound(bound).write.mode("overwrite").parquet(quarantine)
+    finally:
+        bound.unpersist()
+    # The written schema keeps log_date as text when the folders are read back.
+    return lines.sparkSession.read.schema(typed.schema).parquet(out).select(*archive_ops.REPLAY_COLUMNS)
+
+
+def run_event_parse(records: DataFrame, out: str, quarantine: str) -> DataFrame:
+    """Write the event topic's valid actions and quarantine the rest with a reason; return the actions."""
+    bound = bind_events(records, keep=("topic_partition", "topic_offset", "value")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        usable(bound).drop("value").write.mode("overwrite").parquet(out)
+        rejected(bound).select("topic_partition", "topic_offset", "value", "reason") \
+            .write.mode("overwrite").parquet(quarantine)
+    finally:
+        bound.unpersist()
+    return records.sparkSession.read.parquet(out)

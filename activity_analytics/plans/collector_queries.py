@@ -9,7 +9,7 @@ from ..operators import archive, collector
 from ..session import new_work_dir
 from ..sources import files
 from ..sources.tables import ARCHIVE_LINES, UPLOADS, read_table
-from .batch_jobs import CollectorOutputs, run_collector
+from .batch_jobs import CollectorOutputs, run_archive_replay, run_collector
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,9 @@ def publish_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.replay_archive(read_table(spark, data_dir, ARCHIVE_LINES))
+    """Replay the archive into typed logs, quarantining blank and broken lines, and read the logs back."""
+    root = new_work_dir(spark, "replay_archive")
+    return run_archive_replay(read_table(spark, data_dir, ARCHIVE_LINES), f"{root}/logs", f"{root}/quarantine")
 
 
 def dau_backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..config import COLLECTOR_TZ, BATCH_WINDOW_MS
 from ..functions.localtime import window_start
 from ..operators import actions, audit, dedup, launches, metrics
+from ..session import new_work_dir
 from ..sources.tables import SEEN_DEVICES, TOPIC_RECORDS, read_table
 
 
@@ -129,7 +130,10 @@ def stream_batch_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return launches.parse_event_logs(_records(spark, data_dir))
+    """Write the typed event table and its quarantine under a fresh folder and read the table back."""
+    from .batch_jobs import run_event_parse
+    root = new_work_dir(spark, "parse_event_logs")
+    return run_event_parse(_records(spark, data_dir), f"{root}/events", f"{root}/quarantine")
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

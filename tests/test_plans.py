@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from activity_analytics.operators import launches
 from activity_analytics.plans import collector_queries, detail_metrics, table_jobs, topic_metrics
 from activity_analytics.schemas import SEEN_SCHEMA
 from activity_analytics.sources.batch_log import read_batches, write_batch
@@ -39,7 +40,8 @@ def test_top_one_is_limited_before_the_shuffle(spark):
 
 
 def test_topic_filter_reaches_the_scan(spark):
-    text = plan_text(topic_metrics.parse_event_logs(spark, data_dir("sf0.001")))
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/topic_records.parquet")
+    text = plan_text(launches.parse_event_logs(records))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,app_event)]" in text
 
 
