@@ -32,6 +32,9 @@ def run(args) -> None:
         job.seed(spark.read.parquet(args.seen) if args.seen else None,
                  spark.read.parquet(args.detail) if args.detail else None)
         job.start(_records(spark, args), args.checkpoint, _stream_trigger(args)).awaitTermination()
+    elif args.job == "compact-stream-detail":
+        from .streaming.dau_job import DauStreamJob
+        DauStreamJob(spark, args.target, args.tz).compact_detail()
     elif args.job == "event-stream":
         from .streaming.event_job import EventStreamJob
         job = EventStreamJob(spark, args.target, args.tz)
@@ -67,7 +70,7 @@ def run(args) -> None:
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m activity_analytics", description=__doc__)
-    p.add_argument("job", choices=["dau-stream", "event-stream", "collect-stream", "collect", "dau-batch",
+    p.add_argument("job", choices=["dau-stream", "compact-stream-detail", "event-stream", "collect-stream", "collect", "dau-batch",
                                    "archive-backfill", "repair-detail", "compact-detail", "rebuild-seen"])
     p.add_argument("--source", help="input: Parquet folder or glob, or kafka:<bootstrap servers> for streams")
     p.add_argument("--topic", default="app_startup", help="topic to subscribe to with a Kafka source")
