@@ -47,14 +47,18 @@ class CollectorOutputs:
 
 
 def run_collector(uploads: DataFrame, out: CollectorOutputs, tz: str = COLLECTOR_TZ) -> None:
-    """Decode, stamp and route every upload; archive and publish accepted logs and quarantine the rest."""
+    """Decode, stamp and route every upload; archive and publish accepted logs and quarantine the rest.
+
+    A run owns its output folder and overwrites it, so rerunning a failed run
+    replaces its partial output instead of adding to it.
+    """
     classified = collector.classify_uploads(uploads, tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = collector.collected(classified)
-        accepted.write.mode("append").parquet(out.collected)
-        files.archive_raw_logs(accepted, out.archive)
-        files.publish_by_topic(accepted, out.topics)
-        collector.quarantined(classified).write.mode("append").parquet(out.quarantine)
+        accepted.write.mode("overwrite").parquet(out.collected)
+        files.archive_raw_logs(accepted, out.archive, mode="overwrite")
+        files.publish_by_topic(accepted, out.topics, mode="overwrite")
+        collector.quarantined(classified).write.mode("overwrite").parquet(out.quarantine)
     finally:
         classified.unpersist()
 
@@ -170,13 +174,16 @@ def dau_batch_from_topic(records: DataFrame, seen: DataFrame, tz: str = COLLECTO
 
 def run_dau_batch(records: DataFrame, detail: DayStore, seen: DayStore, quarantine: str,
                   tz: str = COLLECTOR_TZ) -> DataFrame:
-    """Batch rebuild from the topic: upsert new first launches, add their pairs to the seen set, quarantine rejects."""
+    """Batch rebuild from the topic: upsert new first launches, add their pairs to the seen set, quarantine rejects.
+
+    Rerunning it is safe: the stores are upserted idempotently and the quarantine folder is overwritten.
+    """
     rows = dau_batch_from_topic(records, seen.read(), tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         upsert_detail(detail, rows)
         merge_seen(seen, rows.select(F.col("logdate").alias("log_date"), "mid"))
         bound = bind_launches(records, keep=("topic_partition", "topic_offset", "value"))
-        rejected(bound).write.mode("append").parquet(quarantine)
+        rejected(bound).write.mode("overwrite").parquet(quarantine)
         return rows
     finally:
         rows.unpersist()
@@ -189,7 +196,7 @@ def run_archive_backfill(lines: DataFrame, detail: DayStore, seen: DayStore, qua
     try:
         detail.write_days(rows)
         seen.write_days(rows.select(F.col("logdate").alias("log_date"), "mid").distinct())
-        archive_ops.archive_rejects(lines).write.mode("append").parquet(quarantine)
+        archive_ops.archive_rejects(lines).write.mode("overwrite").parquet(quarantine)
     finally:
         rows.unpersist()
 

@@ -67,3 +67,15 @@ def test_rebuild_seen_empties_days_missing_from_detail(spark, tmp_path):
     rebuilt = batch_jobs.rebuild_seen(spark, seen, detail)
     assert sorted(tuple(r) for r in rebuilt.collect()) == [("2024-01-02", "m2"), ("2024-01-03", "m3")]
     assert sorted(tuple(r) for r in seen.read().collect()) == [("2024-01-02", "m2"), ("2024-01-03", "m3")]
+
+
+def test_collector_rerun_replaces_its_output(spark, tmp_path):
+    uploads = spark.read.parquet(f"{data_dir('sf0.001')}/uploads.parquet")
+    out = batch_jobs.CollectorOutputs(str(tmp_path / "run"))
+    batch_jobs.run_collector(uploads, out)
+    first = (spark.read.parquet(out.collected).count(), spark.read.text(out.archive).count(),
+             spark.read.text(out.topics).count(), spark.read.parquet(out.quarantine).count())
+    batch_jobs.run_collector(uploads, out)
+    second = (spark.read.parquet(out.collected).count(), spark.read.text(out.archive).count(),
+              spark.read.text(out.topics).count(), spark.read.parquet(out.quarantine).count())
+    assert first == second and first[0] + first[3] == uploads.count() and first[0] == first[1] == first[2]
