@@ -55,12 +55,14 @@ def test_detail_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<mid:string,logdate:string>" in text
 
 
-def test_seen_state_read_prunes_dates_and_batches(spark, tmp_path):
+def test_seen_state_read_lists_only_its_dates_and_prunes_batches(spark, tmp_path):
     root = str(tmp_path / "seen")
     pairs = spark.createDataFrame([("m1", "2024-03-04"), ("m2", "2024-03-05")], "mid string, log_date string")
-    write_batch(pairs, root, 0, partition_by=["log_date"])
-    write_batch(pairs, root, 1, partition_by=["log_date"])
-    state = read_batches(spark, root, SEEN_SCHEMA, before=1).where(F.col("log_date").isin(["2024-03-04"]))
+    write_batch(pairs, root, 0, partition_by=["log_date"], batch_first=False)
+    write_batch(pairs, root, 1, partition_by=["log_date"], batch_first=False)
+    state = read_batches(spark, root, SEEN_SCHEMA, before=1, partition="log_date",
+                         values=["2024-03-04", "2024-01-01"])
+    assert all("log_date=2024-03-04" in f for f in state.inputFiles())
     text = plan_text(state)
-    assert "PartitionFilters" in text and "log_date" in text and "batch" in text
+    assert "PartitionFilters" in text and "batch" in text
     assert [tuple(r) for r in state.select("log_date", "mid").collect()] == [("2024-03-04", "m1")]
