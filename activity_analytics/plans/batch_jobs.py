@@ -91,7 +91,7 @@ def upsert_detail(store: DayStore, new_rows: DataFrame) -> DataFrame:
         if days:
             old = store.read(days)
             kept = old.join(new_rows.select("logdate", "mid").distinct(), ["logdate", "mid"], "left_anti")
-            store.write_days(kept.unionByName(new_rows))
+            store.write_days(kept.unionByName(new_rows), days=days)
     finally:
         new_rows.unpersist()
     return store.read()
@@ -103,7 +103,7 @@ def merge_seen(store: DayStore, dated: DataFrame) -> DataFrame:
     try:
         days = [r[0] for r in pairs.select("log_date").distinct().collect()]
         if days:
-            store.write_days(dedup.merge_seen_devices(store.read(days), pairs))
+            store.write_days(dedup.merge_seen_devices(store.read(days), pairs), days=days)
     finally:
         pairs.unpersist()
     return store.read()
@@ -131,7 +131,7 @@ def repair_detail(store: DayStore) -> DataFrame:
     dup_days = [r[0] for r in table.groupBy("logdate", "mid").count().where(F.col("count") > 1)
                 .select("logdate").distinct().collect()]
     if dup_days:
-        store.write_days(dedup.repair_detail_duplicates(store.read(dup_days)))
+        store.write_days(dedup.repair_detail_duplicates(store.read(dup_days)), days=dup_days)
     return store.read()
 
 
@@ -158,7 +158,7 @@ def compact_closed_days(store: DayStore, target_rows_per_file: int = 5_000_000)
             limit = F.create_map(*[x for d in crowded for x in (F.lit(d), F.lit(needed[d]))])
             bucketed = rows.withColumn("_file", F.pmod(spread_key, F.element_at(limit, F.col(store.day_col))))
             store.write_days(bucketed.repartition(sum(needed[d] for d in crowded), store.day_col, "_file")
-                             .drop("_file"))
+                             .drop("_file"), days=crowded)
     return store.read()
 
 

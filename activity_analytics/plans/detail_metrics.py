@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import assign, audit, dedup, metrics
+from ..operators import assign, audit, metrics
 from ..sources.tables import DAU_DETAIL, OPTION_WEIGHTS, SEEN_DEVICES, read_table
 
 
@@ -30,7 +30,3 @@ def assign_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     options = assign.load_options(read_table(spark, data_dir, OPTION_WEIGHTS))
     return assign.assign_weighted(devices, "mid", options)
 
-
-def repair_detail_duplicates_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired detail rows, computed without writing (see the detail store for the rewrite)."""
-    return dedup.repair_detail_duplicates(read_table(spark, data_dir, DAU_DETAIL))

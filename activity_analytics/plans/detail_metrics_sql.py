@@ -24,13 +24,6 @@ SELECT log_date, mid, 'seen_only' AS side FROM (SELECT * FROM s EXCEPT SELECT *
 UNION ALL
 SELECT log_date, mid, 'detail_only' AS side FROM (SELECT * FROM d EXCEPT SELECT * FROM s)"""
 
-REBUILD_SEEN_DEVICES_SQL = "SELECT DISTINCT logdate AS log_date, mid FROM dau_detail"
-
-REPAIR_DETAIL_DUPLICATES_SQL = """
-SELECT mid, uid, appid, area, os, ch, type, vs, logdate, loghour, ts FROM dau_detail
-QUALIFY row_number() OVER (PARTITION BY logdate, mid ORDER BY ts, uid NULLS LAST, appid NULLS LAST,
-    area NULLS LAST, os NULLS LAST, ch NULLS LAST, type NULLS LAST, vs NULLS LAST, loghour NULLS LAST) = 1"""
-
 ASSIGN_WEIGHTED_SQL = """
 WITH options AS (SELECT DISTINCT field, position, value, weight FROM option_weights),
 cumulative AS (
@@ -48,5 +41,3 @@ SELECT d.mid, d.field,
        (SELECT c.value FROM cumulative c WHERE c.field = d.field AND c.weight > 0 AND c.upto > d.point
         ORDER BY c.position LIMIT 1) AS value
 FROM draws d"""
-
-COMPACT_CLOSED_DAYS_SQL = "SELECT mid, uid, appid, area, os, ch, type, vs, logdate, loghour, ts FROM dau_detail"

@@ -85,13 +85,28 @@ class DayStore:
         df = self.spark.read.option("basePath", self.root).schema(self._file_schema()).parquet(*paths)
         return df.select(*self.schema.fieldNames())
 
-    def write_days(self, rows: DataFrame, version: int | None = None, files_per_day: int | None = None) -> int:
-        """Store ``rows`` as ``version`` of every day they hold; other days keep their current version.
-
-        Rewriting the same version again (a replayed batch) replaces it. Returns the version written.
+    def write_days(self, rows: DataFrame, version: int | None = None, files_per_day: int | None = None,
+                   days: Iterable[str] | None = None) -> int | None:
+        """Store ``rows`` as a new version of every day they hold; other days keep their current version.
+
+        Without ``version`` each day gets its own next version, found by listing
+        only the folders of the days written (``days``, when the caller knows them,
+        saves computing them). With ``version`` every day gets that version, and
+        writing the same version again (a replayed batch) replaces it. Returns
+        the version written when it is the same for all days.
         """
-        version = self.next_version() if version is None else version
-        out = rows.select(*self.schema.fieldNames()).withColumn(VERSION, F.lit(version))
+        out = rows.select(*self.schema.fieldNames())
+        if version is None:
+            days = sorted(set(days)) if days is not None else \
+                sorted(r[0] for r in out.select(self.day_col).distinct().collect())
+            current = self.latest(days)
+            nxt = {d: current.get(d, -1) + 1 for d in days}
+            if not nxt:
+                return None
+            lookup = F.create_map(*[x for d, v in nxt.items() for x in (F.lit(d), F.lit(v))])
+            out = out.withColumn(VERSION, F.element_at(lookup, F.col(self.day_col)))
+        else:
+            out = out.withColumn(VERSION, F.lit(version))
         if files_per_day:
             out = out.repartition(files_per_day, self.day_col)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
