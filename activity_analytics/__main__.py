@@ -24,6 +24,7 @@ def _records(spark, args):
 
 
 def run(args) -> None:
+    """Run the job named by ``args.job`` with the parsed options."""
     from .session import build_session
     spark = build_session(f"activity-analytics-{args.job}")
     if args.job == "dau-stream":
@@ -69,6 +70,7 @@ def run(args) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
+    """Command-line options shared by all jobs."""
     p = argparse.ArgumentParser(prog="python -m activity_analytics", description=__doc__)
     p.add_argument("job", choices=["dau-stream", "compact-stream-detail", "event-stream", "collect-stream", "collect", "dau-batch",
                                    "archive-backfill", "repair-detail", "compact-detail", "rebuild-seen"])

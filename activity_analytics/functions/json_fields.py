@@ -39,10 +39,12 @@ def kind(value: Column) -> Column:
 
 
 def is_text_kind(k: Column) -> Column:
+    """True for the JSON types that have a text: strings and numbers."""
     return (k == "STRING") | k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL")
 
 
 def is_integer_kind(k: Column) -> Column:
+    """True for JSON integers."""
     return k.isin(*_INTEGER_KINDS)
 
 

@@ -73,6 +73,7 @@ class DayStore:
         return out
 
     def next_version(self) -> int:
+        """A version number above every version stored for any day."""
         all_versions = [v for vs in self.versions().values() for v in vs]
         return (max(all_versions) + 1) if all_versions else 0
 

@@ -17,6 +17,7 @@ TEXT_TABLES = frozenset({TOPIC_RECORDS, UPLOADS, ARCHIVE_LINES})
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -33,6 +33,7 @@ class EventStreamJob:
         self.tz = tz
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch of topic records (the ``foreachBatch`` function)."""
         bound = bind_events(spread(batch), keep=("topic_partition", "topic_offset", "value"))
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -44,12 +45,15 @@ class EventStreamJob:
             bound.unpersist()
 
     def start(self, records: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Start the ingest on a stream of topic records; ``trigger`` defaults to every 5 seconds."""
         claim_output(self.spark, self.target, checkpoint)
         return (records.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
     def events(self) -> DataFrame:
+        """Typed actions of all committed batches with their local date and hour."""
         return read_batches(self.spark, f"{self.target}/events", EVENT_TABLE_SCHEMA).select(*EVENT_COLUMNS)
 
     def rejects(self) -> DataFrame:
+        """Event-topic records that were not valid actions, with the reason."""
         return read_batches(self.spark, f"{self.target}/rejects", REJECT_SCHEMA)

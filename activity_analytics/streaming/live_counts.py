@@ -47,6 +47,7 @@ def start_daily_active(records: DataFrame, output: str, checkpoint: str, tz: str
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep ``output`` equal to the current per-date counts, replaced after each micro-batch."""
     def publish(counts: DataFrame, batch_id: int) -> None:
+        """Replace the published counts with the current ones."""
         counts.write.mode("overwrite").parquet(output)
 
     return (daily_active_counts(records, tz).writeStream.outputMode("complete").foreachBatch(publish)
