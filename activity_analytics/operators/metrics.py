@@ -133,3 +133,9 @@ def weekly_active(dated: DataFrame) -> DataFrame:
     """Distinct devices per ISO week of the local date: ``week_start`` (the Monday), ``devices``."""
     week = F.date_trunc("week", F.to_date("log_date")).cast("date").cast("string")
     return dated.groupBy(week.alias("week_start")).agg(F.countDistinct("mid").alias("devices"))
+
+
+def monthly_active(detail: DataFrame) -> DataFrame:
+    """Distinct devices per calendar month of the detail table's local dates: ``month`` (yyyy-MM), ``devices``."""
+    return (detail.groupBy(F.substring("logdate", 1, 7).alias("month"))
+            .agg(F.countDistinct("mid").alias("devices")))

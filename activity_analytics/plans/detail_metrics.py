@@ -30,3 +30,7 @@ def assign_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     options = assign.load_options(read_table(spark, data_dir, OPTION_WEIGHTS))
     return assign.assign_weighted(devices, "mid", options)
 
+
+
+def monthly_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.monthly_active(read_table(spark, data_dir, DAU_DETAIL))

@@ -41,3 +41,5 @@ SELECT d.mid, d.field,
        (SELECT c.value FROM cumulative c WHERE c.field = d.field AND c.weight > 0 AND c.upto > d.point
         ORDER BY c.position LIMIT 1) AS value
 FROM draws d"""
+
+MONTHLY_ACTIVE_SQL = "SELECT substr(logdate, 1, 7) AS month, count(DISTINCT mid) AS devices FROM dau_detail GROUP BY ALL"
