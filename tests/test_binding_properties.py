@@ -63,3 +63,26 @@ def test_launch_binding_matches_python(spark, objects):
     got = {r.topic_offset: (r.mid, r.uid, r.os, r.ts) for r in launches.parse_startup_logs(records).collect()}
     expected = {i: python_launch(o) for i, o in enumerate(objects) if python_launch(o) is not None}
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(OBJECT, st.booleans(), st.sampled_from(["", "x=1&", "a&"])), min_size=1, max_size=30))
+def test_collector_matches_python(spark, uploads):
+    from urllib.parse import quote
+
+    from activity_analytics.operators import collector
+    from tests.collector_reference import classify
+
+    bodies = []
+    for i, (obj, encode, prefix) in enumerate(uploads):
+        text = json.dumps(obj, ensure_ascii=False)
+        bodies.append((i, prefix + "logString=" + (quote(text, safe="") if encode else text), 1_700_000_000_000 + i))
+    df = spark.createDataFrame(bodies, "upload_id bigint, body string, received_ms bigint")
+    got = {r.upload_id: (r.topic, json.loads(r.value), r.log_date)
+           for r in collector.collected(collector.classify_uploads(df)).collect()}
+    expected = {}
+    for upload_id, body, received in bodies:
+        e = classify(upload_id, body, received)
+        if e["reason"] is None:
+            expected[upload_id] = (e["topic"], e["stamped"], e["log_date"])
+    assert got == expected
