@@ -38,13 +38,15 @@ def build_session(app_name: str = "activity-analytics", master: str | None = Non
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage. Only when the session names none
-    (a local run) a fresh local folder is created and registered.
+    On a cluster this must be shared storage, and a session that names none is
+    refused. Only a local-mode session without one gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="activity-analytics-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
