@@ -1,0 +1,18 @@
+"""Intermediate tables in the session's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import new_work_dir
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below ``spark.checkpoint.dir`` and read back.
+
+    Cuts the lineage: a lost executor costs a reread of shared files, not the
+    work before them. The files stay until the checkpoint folder is cleared.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
