@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,9 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run of a job."""
+    """A fresh, unique path under the shared checkpoint folder for one run of a job; Spark creates it on write."""
     root = checkpoint_root(spark)
-    path = f"{root}/activity_analytics/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/activity_analytics/{name}-{uuid.uuid4().hex[:12]}"
