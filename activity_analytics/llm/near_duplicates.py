@@ -213,7 +213,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = staged(banded.join(buckets, "bucket"), "buckets")
 
     candidates = banded.select("id").distinct()
-    sets = staged(_shingles(texts.where("id is not null").join(candidates, "id", "left_semi"), width)
+    # A merge join at every size: the candidates grow with the documents.
+    chosen = texts.where("id is not null").join(candidates.hint("merge"), "id", "left_semi")
+    sets = staged(_shingles(chosen, width)
                   .join(classes.select("id", "signature"), "id").dropDuplicates(["id"]), "shingles")
 
     def side(name: str) -> DataFrame:
