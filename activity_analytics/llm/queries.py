@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ..sources.tables import table_path
 from .byte_bpe import encode_texts
 from .near_duplicates import near_duplicates
+from .quality_classifier import score_quality
 from .quality_rules import quality_report
+from .repeated_passages import remove_repeats
 from .secret_scan import scan_secrets
 from .source_mixing import mix_sources, word_count
 
@@ -56,3 +58,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_sources(read_documents(spark, data_dir), most_repeated=2.0)
     return mixed.select("doc_id", "source", word_count(F.col("text")).alias("n_words"),
                         F.col("_pass").alias("pass"), F.col("_block").alias("block"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from the labelled ones."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return score_quality(read_documents(spark, data_dir), labels)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without its repeats of 100 bytes or more."""
+    return remove_repeats(read_documents(spark, data_dir)).drop("kept_bytes")

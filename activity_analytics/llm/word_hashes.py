@@ -77,17 +77,22 @@ def range_hashes(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, lower:
     return mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
 
 
+def word_ranges(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in the texts that begin at the offsets ``at`` of ``raw``."""
+    inside = ~_SEPARATOR[raw]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    edge = at[(at > 0) & (at < len(raw))]  # a text's first byte starts a word even if the text before ends in one
+    first[edge] = inside[edge]
+    last[edge - 1] = inside[edge - 1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
 def word_hashes(texts: pa.Array, lower: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(word hashes, word offsets per row)`` for consecutive runs of rows."""
     for _, raw, at in text_chunks(texts):
-        inside = ~_SEPARATOR[raw]
-        first, last = inside.copy(), inside.copy()
-        first[1:] &= ~inside[:-1]
-        last[:-1] &= ~inside[1:]
-        edge = at[(at > 0) & (at < len(raw))]  # a text's first byte starts a word even if the text before ends in one
-        first[edge] = inside[edge]
-        last[edge - 1] = inside[edge - 1]
-        starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
+        starts, stops = word_ranges(raw, at)
         yield range_hashes(raw, starts, stops, lower), np.searchsorted(starts, at)
 
 
