@@ -12,6 +12,10 @@ that share a prefix. Within each interval the bytes to the left are sorted and s
 in the same way. An interval whose members differ both in the byte to the right and in
 the byte to the left is a maximal repeat, and it holds all its occurrences. Every
 occurrence but the first of a maximal repeat is a copy.
+
+Occurrences whose surroundings agree as far as any window with the anchor reaches are
+copies of the first of them. They are recognised by a hash, so only one of them is
+sorted, however many there are.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .word_hashes import range_hashes, text_buffers, text_chunks
+from .word_hashes import mix, range_hashes, text_buffers, text_chunks
 
 ANCHOR = 32
 # Low bits of a minimizer's sort key that hold its place, so that ties go to the leftmost.
@@ -112,30 +116,23 @@ def _copies(rows: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
     """``(id, start, end)`` of the copied bytes around each occurrence of one anchor, from
     ``(hash, id, place, left, right)`` rows."""
     rows.sort(key=itemgetter(1, 2))
-    first: dict[tuple[bytes, bytes], int] = {}
-    for k, (_, doc, place, left, right) in enumerate(rows):
-        if first.setdefault((left, right), k) != k and len(left) + len(right) >= length:
-            yield doc, place - len(left), place + len(right)
-    kept = sorted(first.values())
-    if len(kept) < 2:
-        return
     reach: dict[int, tuple[int, int]] = {}
-    for members, before, after in maximal_repeats([rows[k][3] for k in kept], [rows[k][4] for k in kept], length):
+    for members, before, after in maximal_repeats([r[3] for r in rows], [r[4] for r in rows], length):
         earliest = min(members)
         for m in members:
             if m != earliest:
                 a, b = reach.get(m, (0, 0))
                 reach[m] = max(a, before), max(b, after)
     for m, (before, after) in reach.items():
-        _, doc, place, _, _ = rows[kept[m]]
+        _, doc, place, _, _ = rows[m]
         yield doc, place - before, place + after
 
 
-def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``id, start, end`` of byte ranges whose every ``length``-byte string also starts earlier.
+def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """``id, copied, contested`` per text of ``texts(id, text)`` with anchors that occur more than once.
 
-    ``docs(id, text)``; earlier means in a text with a smaller id, or before in the same
-    text. Ranges may overlap.
+    ``copied``: places of anchors that repeat an earlier one with all its surroundings;
+    ``contested``: hash and place of those whose anchor also has other surroundings.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,9 +141,28 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
             for row, raw, at in text_chunks(batch.column(1)):
                 places, hashes = anchors(raw, at, length)
                 text = np.searchsorted(at, places, "right") - 1
+                low = np.maximum(places - (length - ANCHOR), at[text])
+                around = range_hashes(raw, low, np.minimum(places + length, at[text + 1]), False)
+                around = mix(around + (places - low).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[row + text]), pa.array((places - at[text]).astype(np.int32))],
-                    names=["hash", "id", "place"])
+                    [pa.array(hashes.view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids[row + text]),
+                     pa.array((places - at[text]).astype(np.int32))], names=["hash", "around", "id", "place"])
+
+    found = texts.mapInArrow(find, "hash long, around long, id long, place int")
+    one = Window.partitionBy("hash")
+    judged = found.select(
+        "hash", "id", "place", (F.min("around").over(one) != F.max("around").over(one)).alias("contested"),
+        F.coalesce(F.lag("around").over(one.orderBy("around", "id", "place")) == F.col("around"), F.lit(False)).alias("copied"))
+    return judged.where("copied or contested").groupBy("id").agg(
+        F.collect_list(F.when(F.col("copied"), F.col("place"))).alias("copied"),
+        F.collect_list(F.when(~F.col("copied"), F.struct("hash", "place"))).alias("contested"))
+
+
+def repeated_ranges(texts: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
+    """``id, start, end`` of the bytes around ``repeated`` contested anchors that also occur earlier.
+
+    Earlier means in a text with a smaller id, or before in the same text. Ranges may overlap.
+    """
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,12 +194,7 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
                 out = []
         yield written()
 
-    texts = docs.select("id", "text")
-    same = Window.partitionBy("hash").orderBy("id", "place")
-    repeated = texts.mapInArrow(find, "hash long, id long, place int") \
-        .withColumn("twin", F.coalesce(F.lag("id").over(same), F.lead("id").over(same))).where("twin is not null")
-    by_text = repeated.groupBy("id").agg(F.collect_list(F.struct("hash", "place")).alias("anchors"))
-    suffixes = texts.join(by_text.hint("merge"), "id").select("id", "text", "anchors") \
+    suffixes = texts.join(repeated.hint("merge"), "id").select("id", "text", "contested") \
         .mapInArrow(surround, "hash long, id long, place int, left binary, right binary")
     return suffixes.repartition("hash").sortWithinPartitions("hash").mapInArrow(compare, "id long, start int, end int")
 
@@ -198,21 +209,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Never null, so that both joins below read the same shuffled texts.
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(-1).cast("long"))
     texts = docs.select(number.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ranges = repeated_ranges(texts, length).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    repeated = repeated_anchors(texts, length)
+    ranges = repeated_ranges(texts, repeated, length).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             raw, at = text_buffers(batch.column(1))
-            found = batch.column(2)
+            copied, ranged = batch.column(2), batch.column(3)
             for k in range(len(batch)):
                 text = raw[at[k]:at[k + 1]]
                 kept, spans = text, 0
-                if found[k].is_valid:
-                    inner = found[k].values
+                if copied[k].is_valid:  # ranges only occur in texts with repeated anchors
+                    places = copied[k].values.to_numpy()
                     change = np.zeros(len(text) + 1, np.int64)
-                    np.add.at(change, inner.field("start").to_numpy(), 1)
-                    np.add.at(change, inner.field("end").to_numpy(), -1)
+                    np.add.at(change, np.maximum(places - (length - ANCHOR), 0), 1)
+                    np.add.at(change, np.minimum(places + length, len(text)), -1)
+                    if ranged[k].is_valid:
+                        np.add.at(change, ranged[k].values.field("start").to_numpy(), 1)
+                        np.add.at(change, ranged[k].values.field("end").to_numpy(), -1)
                     gone = np.cumsum(change[:-1]) > 0
                     kept, spans = text[~gone], int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 rows.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept.tobytes()).hexdigest(), kept.tobytes()))
@@ -221,5 +236,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    return texts.join(ranges.hint("merge"), "id", "left").select("id", "text", "ranges") \
+    return texts.join(repeated.hint("merge"), "id", "left").join(ranges.hint("merge"), "id", "left") \
+        .select("id", "text", "copied", "ranges") \
         .mapInArrow(cut, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
