@@ -23,7 +23,7 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 MOST_SYMBOLS_PER_100_WORDS = 10
 SUSPECT_HOST = 0.01
-BAD_HOST = 0.6
+BAD_HOST = 0.9
 
 
 def _repeated_words(w: Column) -> Column:

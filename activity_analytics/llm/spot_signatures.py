@@ -52,7 +52,7 @@ def spot_signatures(text: Column) -> Column:
         return bind(F.filter(w, lambda x: ~x.isin(ANCHORS)), follow)
 
     def readable(hashes: Column, w: Column) -> Column:
-        some = F.when(F.size(hashes) > 0, hashes).when(F.size(w) > 0, F.transform(w, F.xxhash64)) \
+        some = F.when(F.size(hashes) > 0, hashes).when(F.size(w) > 0, F.transform(w, lambda x: F.xxhash64(x))) \
             .otherwise(F.array(F.xxhash64(F.lit(""))))
         return F.array_sort(F.array_distinct(F.transform(some, lambda h: F.lpad(F.hex(F.shiftrightunsigned(h, 32)), 8, "0"))))
 
