@@ -9,17 +9,23 @@ from __future__ import annotations
 
 import argparse
 
-from .config import COLLECTOR_TZ
+from .config import COLLECTOR_TZ, EVENT_TOPIC, STARTUP_TOPIC
 
 
 def _stream_trigger(args) -> dict:
     return {"availableNow": True} if args.available_now else {"processingTime": args.trigger}
 
 
+def topic_of(args) -> str:
+    """The topic a job reads: the one given, else the job's own."""
+    return args.topic or (EVENT_TOPIC if args.job == "event-stream" else STARTUP_TOPIC)
+
+
 def _records(spark, args):
     from .sources.topic import read_kafka_topic, read_record_stream
     if args.source.startswith("kafka:"):
-        return read_kafka_topic(spark, args.source[len("kafka:"):], args.topic, args.starting_offsets)
+        return read_kafka_topic(spark, args.source[len("kafka:"):], topic_of(args), args.starting_offsets,
+                                args.max_offsets_per_trigger)
     return read_record_stream(spark, args.source, max_files_per_trigger=args.max_files_per_trigger)
 
 
@@ -29,7 +35,7 @@ def run(args) -> None:
     spark = build_session(f"activity-analytics-{args.job}")
     if args.job == "dau-stream":
         from .streaming.dau_job import DauStreamJob
-        job = DauStreamJob(spark, args.target, args.tz, in_batch_dedup=not args.as_wired)
+        job = DauStreamJob(spark, args.target, args.tz, in_batch_dedup=not args.as_wired, topic=topic_of(args))
         job.seed(spark.read.parquet(args.seen) if args.seen else None,
                  spark.read.parquet(args.detail) if args.detail else None)
         job.start(_records(spark, args), args.checkpoint, _stream_trigger(args)).awaitTermination()
@@ -38,21 +44,21 @@ def run(args) -> None:
         DauStreamJob(spark, args.target, args.tz).compact_detail()
     elif args.job == "event-stream":
         from .streaming.event_job import EventStreamJob
-        job = EventStreamJob(spark, args.target, args.tz)
+        job = EventStreamJob(spark, args.target, args.tz, topic_of(args))
         job.start(_records(spark, args), args.checkpoint, _stream_trigger(args)).awaitTermination()
     elif args.job == "collect-stream":
         from .sources.topic import read_upload_stream
         from .streaming.collector_job import CollectorStreamJob
-        job = CollectorStreamJob(spark, args.target, args.tz)
+        job = CollectorStreamJob(spark, args.target, args.tz, args.publish_to)
         uploads = read_upload_stream(spark, args.source, args.max_files_per_trigger)
         job.start(uploads, args.checkpoint, _stream_trigger(args)).awaitTermination()
     elif args.job == "collect":
         from .plans.batch_jobs import CollectorOutputs, run_collector
-        run_collector(spark.read.parquet(args.source), CollectorOutputs(args.target), args.tz)
+        run_collector(spark.read.parquet(args.source), CollectorOutputs(args.target, args.publish_to), args.tz)
     elif args.job == "dau-batch":
         from .plans import batch_jobs
         batch_jobs.run_dau_batch(spark.read.parquet(args.source), batch_jobs.detail_store(spark, args.detail),
-                                 batch_jobs.seen_store(spark, args.seen), args.quarantine, args.tz)
+                                 batch_jobs.seen_store(spark, args.seen), args.quarantine, args.tz, topic_of(args))
     elif args.job == "archive-backfill":
         from .plans import batch_jobs
         batch_jobs.run_archive_backfill(spark.read.parquet(args.source), batch_jobs.detail_store(spark, args.detail),
@@ -75,7 +81,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("job", choices=["dau-stream", "compact-stream-detail", "event-stream", "collect-stream", "collect", "dau-batch",
                                    "archive-backfill", "repair-detail", "compact-detail", "rebuild-seen"])
     p.add_argument("--source", help="input: Parquet folder or glob, or kafka:<bootstrap servers> for streams")
-    p.add_argument("--topic", default="app_startup", help="topic to subscribe to with a Kafka source")
+    p.add_argument("--topic", help=f"topic to read (default {EVENT_TOPIC} for event-stream, else {STARTUP_TOPIC})")
+    p.add_argument("--max-offsets-per-trigger", type=int, help="cap on records per micro-batch for a Kafka source")
+    p.add_argument("--publish-to", help="Kafka bootstrap servers that the collectors send logs to, instead of topic folders")
     p.add_argument("--starting-offsets", default="latest", help="Kafka start position for a fresh checkpoint")
     p.add_argument("--target", help="output folder of a streaming job or the batch collector")
     p.add_argument("--checkpoint", help="streaming checkpoint folder; keep it with its target")

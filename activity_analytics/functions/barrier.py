@@ -11,10 +11,21 @@ array kept or emptied by the flag, and ``inline`` emits the survivors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with ``value`` computed once however often ``body`` uses it.
+
+    A lambda variable holds its value; a plain column expression may be evaluated
+    anew for every reference.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def where_computed(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows of ``df`` where ``predicate`` (over already computed columns) is true."""
     cols = df.columns

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .barrier import computed_once
+
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_KINDS = _INTEGER_KINDS + ("FLOAT", "DOUBLE")
 
@@ -24,8 +26,17 @@ INT32_MAX = 2**31 - 1
 
 
 def json_object(text: Column) -> Column:
-    """Parse text into a VARIANT, or null unless the text is one well-formed JSON object."""
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    """Parse text into a VARIANT, or null unless the text is one well-formed JSON object and nothing else.
+
+    Spark's parser stops at the end of the first value and ignores what follows. The
+    text is therefore parsed as the first element of an array whose second element is
+    the text's own hash: anything after the object would displace or break that.
+    """
+    mark = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = computed_once(framed, lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == mark,
+                                                   F.try_variant_get(v, "$[0]", "variant")))
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), whole)
 
 
 def field(obj: Column, name: str) -> Column:

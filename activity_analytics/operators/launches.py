@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import (COLLECTOR_TZ, DETAIL_COLUMNS, EVENT_INT_FIELDS, EVENT_TEXT_FIELDS, EVENT_TOPIC,
                       LAUNCH_TEXT_FIELDS, STARTUP_TOPIC)
+from ..functions.barrier import where_computed
 from ..functions.localtime import local_date, local_hour
 from .binding import REASON, bind_json_logs, rejected, usable
 
@@ -24,13 +25,13 @@ def _with_mid(fields: Sequence[str]) -> tuple[str, ...]:
 
 
 def bind_launches(records: DataFrame, keep: Sequence[str] = RECORD_POSITION,
-                  fields: Sequence[str] = LAUNCH_TEXT_FIELDS) -> DataFrame:
-    """Every startup-topic record with typed launch fields and a reject ``reason``.
+                  fields: Sequence[str] = LAUNCH_TEXT_FIELDS, topic: str = STARTUP_TOPIC) -> DataFrame:
+    """Every record of ``topic`` with typed launch fields and a reject ``reason``.
 
     ``fields`` limits the text fields bound (``mid`` and ``ts`` always are):
     queries that need few fields skip extracting the others.
     """
-    startup = records.where(F.col("topic") == STARTUP_TOPIC)
+    startup = records.where(F.col("topic") == topic)
     return bind_json_logs(startup, "value", _with_mid(fields), keep=keep)
 
 
@@ -56,6 +57,16 @@ def with_log_date_hour(df: DataFrame, tz: str = COLLECTOR_TZ, ts_col: str = "ts"
     return df.withColumn("log_date", local_date(ts, tz)).withColumn("log_hour", local_hour(ts, tz))
 
 
+def dated_only(dated: DataFrame) -> DataFrame:
+    """Launches whose ``ts`` has a calendar date; jobs that store launches by date write only these."""
+    return where_computed(dated, F.col("log_date").isNotNull())
+
+
+def undated_only(dated: DataFrame) -> DataFrame:
+    """Launches whose ``ts`` lies outside the calendar, for example in microseconds, with ``no_date`` as reason."""
+    return where_computed(dated, F.col("log_date").isNull()).withColumn(REASON, F.lit("no_date"))
+
+
 def dated_launches(records: DataFrame, tz: str = COLLECTOR_TZ, keep: Sequence[str] = RECORD_POSITION,
                    fields: Sequence[str] = LAUNCH_TEXT_FIELDS) -> DataFrame:
     """Valid launches with their local date and hour."""
@@ -69,9 +80,10 @@ def to_dau_detail(dated: DataFrame) -> DataFrame:
 
 
 def bind_events(records: DataFrame, keep: Sequence[str] = RECORD_POSITION,
-                fields: Sequence[str] = EVENT_TEXT_FIELDS, int_fields: Sequence[str] = EVENT_INT_FIELDS) -> DataFrame:
-    """Every event-topic record with typed event fields and a reject ``reason``."""
-    events = records.where(F.col("topic") == EVENT_TOPIC)
+                fields: Sequence[str] = EVENT_TEXT_FIELDS, int_fields: Sequence[str] = EVENT_INT_FIELDS,
+                topic: str = EVENT_TOPIC) -> DataFrame:
+    """Every record of ``topic`` with typed event fields and a reject ``reason``."""
+    events = records.where(F.col("topic") == topic)
     return bind_json_logs(events, "value", _with_mid(fields), int_fields, keep=keep)
 
 

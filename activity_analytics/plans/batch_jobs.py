@@ -14,20 +14,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import COLLECTOR_TZ, DETAIL_COLUMNS
+from ..config import COLLECTOR_TZ, DETAIL_COLUMNS, STARTUP_TOPIC
 from ..operators import archive as archive_ops
 from ..operators import collector, dedup
 from ..operators.binding import rejected, usable
-from ..operators.launches import bind_events, bind_launches, dated_launches, to_dau_detail
+from ..operators.launches import (bind_events, bind_launches, dated_only, to_dau_detail, undated_only,
+                                  with_log_date_hour)
 from ..schemas import DETAIL_SCHEMA, SEEN_SCHEMA
+from ..session import new_work_dir
 from ..sources import files
 from ..sources.day_store import DayStore
 
 
 @dataclass(frozen=True)
 class CollectorOutputs:
-    """Folders written by the batch collector."""
+    """Folders written by the batch collector, and the Kafka servers to publish to instead of topic folders."""
     root: str
+    kafka: str | None = None
 
     @property
     def collected(self) -> str:
@@ -46,6 +49,11 @@ class CollectorOutputs:
         return f"{self.root}/quarantine"
 
 
+def write_whole(rows: DataFrame, path: str) -> None:
+    """Replace everything at ``path``, whatever overwrite mode the session sets."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
 def run_collector(uploads: DataFrame, out: CollectorOutputs, tz: str = COLLECTOR_TZ) -> None:
     """Decode, stamp and route every upload; archive and publish accepted logs and quarantine the rest.
 
@@ -55,10 +63,13 @@ def run_collector(uploads: DataFrame, out: CollectorOutputs, tz: str = COLLECTOR
     classified = collector.classify_uploads(uploads, tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = collector.collected(classified)
-        accepted.write.mode("overwrite").parquet(out.collected)
+        write_whole(accepted, out.collected)
         files.archive_raw_logs(accepted, out.archive, mode="overwrite")
-        files.publish_by_topic(accepted, out.topics, mode="overwrite")
-        collector.quarantined(classified).write.mode("overwrite").parquet(out.quarantine)
+        if out.kafka:
+            files.publish_to_kafka(accepted, out.kafka)
+        else:
+            files.publish_by_topic(accepted, out.topics, mode="overwrite")
+        write_whole(collector.quarantined(classified), out.quarantine)
     finally:
         classified.unpersist()
 
@@ -85,7 +96,7 @@ def upsert_detail(store: DayStore, new_rows: DataFrame) -> DataFrame:
     rows stay as they are. Writing the same rows again gives the same table.
     Returns the table as it reads after the upsert.
     """
-    new_rows = new_rows.select(*DETAIL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    new_rows = new_rows.select(*DETAIL_COLUMNS).where("logdate is not null").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = [r[0] for r in new_rows.select("logdate").distinct().collect()]
         if days:
@@ -99,7 +110,7 @@ def upsert_detail(store: DayStore, new_rows: DataFrame) -> DataFrame:
 
 def merge_seen(store: DayStore, dated: DataFrame) -> DataFrame:
     """Add launches' (log_date, mid) pairs to the stored seen set as a distinct union."""
-    pairs = dated.select("log_date", "mid").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = dated.select("log_date", "mid").where("log_date is not null").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = [r[0] for r in pairs.select("log_date").distinct().collect()]
         if days:
@@ -162,43 +173,52 @@ def compact_closed_days(store: DayStore, target_rows_per_file: int = 5_000_000)
     return store.read()
 
 
-def dau_batch_from_topic(records: DataFrame, seen: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:
-    """First launches per (log_date, mid) over the whole topic for pairs not yet in the seen set, as detail rows.
+def dau_batch_from_topic(bound: DataFrame, seen: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:
+    """First launches per (log_date, mid) over bound topic records for pairs not yet in the seen set, as detail rows.
 
-    The anti join runs before the top-one selection: it removes whole groups, so
-    the two commute and the smaller input reaches the window.
+    The top-one selection runs before the anti join: they commute, since the join
+    removes whole groups, and the selection reduces a busy device's launches before
+    anything is shuffled by device.
     """
-    fresh = dedup.drop_seen_devices(dated_launches(records, tz), seen)
-    return to_dau_detail(dedup.first_launch_per_day(fresh))
+    dated = dated_only(with_log_date_hour(usable(bound), tz))
+    return to_dau_detail(dedup.drop_seen_devices(dedup.first_launch_per_day(dated), seen))
 
 
 def run_dau_batch(records: DataFrame, detail: DayStore, seen: DayStore, quarantine: str,
-                  tz: str = COLLECTOR_TZ) -> DataFrame:
+                  tz: str = COLLECTOR_TZ, topic: str = STARTUP_TOPIC) -> DataFrame:
     """Batch rebuild from the topic: upsert new first launches, add their pairs to the seen set, quarantine rejects.
 
-    Rerunning it is safe: the stores are upserted idempotently and the quarantine folder is overwritten.
+    Returns the new first launches, read from the shared work folder they were written
+    to before the stores changed. Rerunning it is safe: the stores are upserted
+    idempotently and the quarantine folder is overwritten.
     """
-    rows = dau_batch_from_topic(records, seen.read(), tz).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        upsert_detail(detail, rows)
-        merge_seen(seen, rows.select(F.col("logdate").alias("log_date"), "mid"))
-        bound = bind_launches(records, keep=("topic_partition", "topic_offset", "value"))
-        rejected(bound).write.mode("overwrite").parquet(quarantine)
-        return rows
-    finally:
-        rows.unpersist()
+    spark = records.sparkSession
+    bound = bind_launches(records, keep=("topic_partition", "topic_offset", "value"), topic=topic)
+    found = new_work_dir(spark, "first_launches")
+    write_whole(dau_batch_from_topic(bound, seen.read(), tz), found)
+    rows = spark.read.schema(DETAIL_SCHEMA).parquet(found)
+    upsert_detail(detail, rows)
+    merge_seen(seen, rows.select(F.col("logdate").alias("log_date"), "mid"))
+    refused = rejected(bound).unionByName(undated_only(with_log_date_hour(usable(bound), tz)), allowMissingColumns=True)
+    write_whole(refused.select("topic_partition", "topic_offset", "value", "reason"), quarantine)
+    return rows
 
 
 def run_archive_backfill(lines: DataFrame, detail: DayStore, seen: DayStore, quarantine: str,
-                         tz: str = COLLECTOR_TZ) -> None:
-    """Rebuild detail days and their seen pairs from the archive; overwrite only the rebuilt dates."""
-    rows = archive_ops.first_launches_from_archive(lines, tz).persist(StorageLevel.MEMORY_AND_DISK)
+                         tz: str = COLLECTOR_TZ) -> DataFrame:
+    """Rebuild detail days and their seen pairs from the archive; overwrite only the rebuilt dates.
+
+    Returns the rebuilt days as stored.
+    """
+    rows = archive_ops.first_launches_from_archive(lines, tz).where("logdate is not null").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        detail.write_days(rows)
+        days = [r[0] for r in rows.select("logdate").distinct().collect()]
+        detail.write_days(rows, days=days)
         seen.write_days(rows.select(F.col("logdate").alias("log_date"), "mid").distinct())
-        archive_ops.archive_rejects(lines).write.mode("overwrite").parquet(quarantine)
+        write_whole(archive_ops.archive_rejects(lines), quarantine)
     finally:
         rows.unpersist()
+    return detail.read(days)
 
 
 def run_archive_replay(lines: DataFrame, out: str, quarantine: str, tz: str = COLLECTOR_TZ) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import COLLECTOR_TZ
-from ..operators import archive, collector
+from ..operators import collector
 from ..session import new_work_dir
 from ..sources import files
 from ..sources.tables import ARCHIVE_LINES, UPLOADS, read_table
-from .batch_jobs import CollectorOutputs, run_archive_replay, run_collector
+from .batch_jobs import (CollectorOutputs, detail_store, run_archive_backfill, run_archive_replay, run_collector,
+                         seen_store)
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +67,7 @@ def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dau_backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.first_launches_from_archive(read_table(spark, data_dir, ARCHIVE_LINES))
+    """Rebuild the archived dates of a fresh detail table and seen set, and return the rebuilt days."""
+    root = new_work_dir(spark, "dau_backfill_from_archive")
+    return run_archive_backfill(read_table(spark, data_dir, ARCHIVE_LINES), detail_store(spark, f"{root}/detail"),
+                                seen_store(spark, f"{root}/seen"), f"{root}/quarantine")

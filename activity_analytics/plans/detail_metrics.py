@@ -27,9 +27,7 @@ def reconcile_seen_and_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     devices = read_table(spark, data_dir, DAU_DETAIL).select("mid").distinct()
-    options = assign.load_options(read_table(spark, data_dir, OPTION_WEIGHTS))
-    return assign.assign_weighted(devices, "mid", options)
-
+    return assign.assign_from_table(devices, "mid", read_table(spark, data_dir, OPTION_WEIGHTS))
 
 
 def monthly_active(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,11 +51,14 @@ def repair_detail_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _detail_copy(spark, data_dir, "compact_closed_days")
+    """Compact a copy of the detail table whose days lie in many small files, as frequent appends leave them."""
+    store = batch_jobs.detail_store(spark, f"{new_work_dir(spark, 'compact_closed_days')}/detail")
+    store.write_days(read_table(spark, data_dir, DAU_DETAIL, partitions=8))
     return batch_jobs.compact_closed_days(store).select(*DETAIL_COLUMNS)
 
 
 def dau_batch_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New first launches from the whole topic, as the batch rebuild upserts them."""
-    return batch_jobs.dau_batch_from_topic(read_table(spark, data_dir, TOPIC_RECORDS),
-                                           read_table(spark, data_dir, SEEN_DEVICES), COLLECTOR_TZ)
+    """Run the batch rebuild on copies of the stores and return the first launches it added."""
+    quarantine = f"{new_work_dir(spark, 'dau_batch_from_topic')}/quarantine"
+    return batch_jobs.run_dau_batch(read_table(spark, data_dir, TOPIC_RECORDS), _detail_copy(spark, data_dir, "dau_batch_from_topic"),
+                                    _seen_copy(spark, data_dir, "dau_batch_from_topic"), quarantine, COLLECTOR_TZ)

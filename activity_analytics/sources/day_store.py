@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from .missing import raise_unless_missing
+
 VERSION = "version"
 
 
@@ -46,7 +48,8 @@ class DayStore:
             path, reader = self.root, self.spark.read
         try:
             listed = reader.schema(self._file_schema()).parquet(path).inputFiles()
-        except AnalysisException:
+        except AnalysisException as error:
+            raise_unless_missing(error)
             return {}
         counts: dict[tuple[str, int], int] = {}
         for f in listed:
@@ -86,7 +89,7 @@ class DayStore:
         df = self.spark.read.option("basePath", self.root).schema(self._file_schema()).parquet(*paths)
         return df.select(*self.schema.fieldNames())
 
-    def write_days(self, rows: DataFrame, version: int | None = None, files_per_day: int | None = None,
+    def write_days(self, rows: DataFrame, version: int | None = None,
                    days: Iterable[str] | None = None) -> int | None:
         """Store ``rows`` as a new version of every day they hold; other days keep their current version.
 
@@ -108,8 +111,6 @@ class DayStore:
             out = out.withColumn(VERSION, F.element_at(lookup, F.col(self.day_col)))
         else:
             out = out.withColumn(VERSION, F.lit(version))
-        if files_per_day:
-            out = out.repartition(files_per_day, self.day_col)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.day_col, VERSION).parquet(self.root))
         return version

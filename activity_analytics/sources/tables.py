@@ -12,30 +12,17 @@ SEEN_DEVICES = "seen_devices"
 OPTION_WEIGHTS = "option_weights"
 EVENTS = "events"
 
-# Tables of raw JSON text: parsing dominates their cost, so it must run on every core.
-TEXT_TABLES = frozenset({TOPIC_RECORDS, UPLOADS, ARCHIVE_LINES})
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer splits than cores.
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters into the scan.
 
-    A large table stored in many files or row groups already scans as many
-    splits, and is returned unchanged (no extra shuffle). A table stored as one
-    unsplittable row group would otherwise be parsed by a single task. Filters
-    still reach the scan: Catalyst pushes them below a round-robin repartition.
+    ``partitions`` spreads the rows over that many tasks first: worth its shuffle only
+    for a table of few, unsplittable files whose rows are costly to parse.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters into the scan."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if name in TEXT_TABLES else df
+    return df.repartition(partitions) if partitions else df

@@ -13,12 +13,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import COLLECTOR_TZ
+from ..config import COLLECTOR_TZ, EVENT_TOPIC
 from ..operators.binding import REASON, rejected, usable
 from ..operators.launches import bind_events, with_log_date_hour
 from ..schemas import EVENT_TABLE_SCHEMA, REJECT_SCHEMA
 from ..sources.batch_log import claim_output, read_batches, write_batch
-from ..sources.tables import spread
 
 EVENT_COLUMNS = ("topic_partition", "topic_offset", "mid", "uid", "appid", "area", "os", "type", "evid", "pgid",
                  "npgid", "itemid", "ts", "log_date", "log_hour")
@@ -27,14 +26,15 @@ EVENT_COLUMNS = ("topic_partition", "topic_offset", "mid", "uid", "appid", "area
 class EventStreamJob:
     """Event-table ingest writing under ``target/events`` and ``target/rejects``."""
 
-    def __init__(self, spark: SparkSession, target: str, tz: str = COLLECTOR_TZ):
+    def __init__(self, spark: SparkSession, target: str, tz: str = COLLECTOR_TZ, topic: str = EVENT_TOPIC):
         self.spark = spark
         self.target = target.rstrip("/")
         self.tz = tz
+        self.topic = topic
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of topic records (the ``foreachBatch`` function)."""
-        bound = bind_events(spread(batch), keep=("topic_partition", "topic_offset", "value"))
+        bound = bind_events(batch, keep=("topic_partition", "topic_offset", "value"), topic=self.topic)
         bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events = with_log_date_hour(usable(bound).drop("value"), self.tz).select(*EVENT_COLUMNS)
