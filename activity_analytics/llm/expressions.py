@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,15 +10,6 @@ SEPARATORS = " \t\n\x0b\x0c\r"
 SEPARATOR_RUN = r"[\x20\x09-\x0D]+"
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, with ``value`` computed once however often ``body`` uses it.
-
-    Inside nested lambda functions a plain column expression would be evaluated
-    anew for every element; a lambda variable is not.
-    """
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for an empty or null text."""
     trimmed = F.trim(F.coalesce(text, F.lit("")), F.lit(SEPARATORS))

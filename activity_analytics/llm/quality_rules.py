@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .expressions import SEPARATOR_RUN, bind, words
+from ..functions.barrier import computed_once
+from .expressions import SEPARATOR_RUN, words
 from .staging import staged
 
 WINDOW = 5
@@ -39,26 +40,26 @@ def _repeated_words(w: Column) -> Column:
     def repeated(ordered: Column) -> Column:
         twins = F.filter(ordered, lambda x, k: (F.coalesce(F.get(ordered, k + 1)["h"] == x["h"], F.lit(False)))
                          | ((k > 0) & F.coalesce(F.get(ordered, F.greatest(k - 1, F.lit(0)))["h"] == x["h"], F.lit(False))))
-        return bind(F.sort_array(F.transform(twins, lambda x: x["at"])), covered)
+        return computed_once(F.sort_array(F.transform(twins, lambda x: x["at"])), covered)
 
     def count(h: Column) -> Column:
         ordered = F.sort_array(F.transform(h, lambda x, k: F.struct(x.alias("h"), k.alias("at"))))
-        return F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(bind(ordered, repeated))
+        return F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(computed_once(ordered, repeated))
 
-    return F.when(F.size(w) <= WINDOW, F.lit(0)).otherwise(bind(hashes, count))
+    return F.when(F.size(w) <= WINDOW, F.lit(0)).otherwise(computed_once(hashes, count))
 
 
 def _repeated_lines(text: Column) -> Column:
     """Lines with at least one word that equal an earlier line."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"),
                      lambda line: F.regexp_replace(line, SEPARATOR_RUN, "") != "")
-    return bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    return computed_once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
 def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the struct ``_rules``: word, character, symbol and repetition counts and each rule's outcome."""
     text = F.col(text_col)
-    counts = bind(words(text), lambda w: F.struct(
+    counts = computed_once(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         _repeated_words(w).cast("long").alias("n_repeat_words")))

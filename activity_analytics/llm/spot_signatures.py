@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .expressions import bind
+from ..functions.barrier import computed_once
 from .staging import staged
 
 # Articles, prepositions, conjunctions and forms of "to be" in English, French, German and Spanish.
@@ -49,14 +49,14 @@ def spot_signatures(text: Column) -> Column:
                 F.xxhash64(F.get(w, p), *[F.get(content, p - k + n) for n in range(CHAIN)])))
             return F.array_distinct(F.filter(found, lambda h: h.isNotNull()))
 
-        return bind(F.filter(w, lambda x: ~x.isin(ANCHORS)), follow)
+        return computed_once(F.filter(w, lambda x: ~x.isin(ANCHORS)), follow)
 
     def readable(hashes: Column, w: Column) -> Column:
         some = F.when(F.size(hashes) > 0, hashes).when(F.size(w) > 0, F.transform(w, lambda x: F.xxhash64(x))) \
             .otherwise(F.array(F.xxhash64(F.lit(""))))
         return F.array_sort(F.array_distinct(F.transform(some, lambda h: F.lpad(F.hex(F.shiftrightunsigned(h, 32)), 8, "0"))))
 
-    return bind(words, lambda w: bind(chains(w), lambda h: readable(h, w)))
+    return computed_once(words, lambda w: computed_once(chains(w), lambda h: readable(h, w)))
 
 
 def length_partition(signatures: Column) -> Column:
