@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from .word_hashes import range_hashes, text_chunks
 
 # Words a worker process remembers before it starts afresh; this bounds its memory, not what it encodes.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 800_000
 # Words given to one recursive query.
-QUERY_WORDS = 50_000
+QUERY_WORDS = 20_000
 # Rows per output batch; token arrays are larger than their texts.
 OUTPUT_ROWS = 1000
 
@@ -113,7 +113,7 @@ class BpeCodec:
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         merges = [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items()
                   for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         a, b, rank = (pa.array(c, pa.int32()) for c in zip(*merges)) if merges else [pa.array([], pa.int32())] * 3
         self._table("merges", pa.table({"a": a, "b": b, "rank": rank.cast(pa.int64())}))
         self._table("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()),
