@@ -32,7 +32,7 @@ LEAST_LIKENESS = 0.05
 
 
 def spot_signatures(text: Column) -> Column:
-    """The sorted distinct signatures of a text, as 8-digit hexadecimal strings.
+    """The sorted distinct signatures of a text, as 32-bit integers.
 
     A text without a complete signature has each of its words as one, and a text without
     words has one of its own, so that equal texts are always alike. A null text is an empty one.
@@ -51,12 +51,17 @@ def spot_signatures(text: Column) -> Column:
 
         return computed_once(F.filter(w, lambda x: ~x.isin(ANCHORS)), follow)
 
-    def readable(hashes: Column, w: Column) -> Column:
+    def short(hashes: Column, w: Column) -> Column:
         some = F.when(F.size(hashes) > 0, hashes).when(F.size(w) > 0, F.transform(w, lambda x: F.xxhash64(x))) \
             .otherwise(F.array(F.xxhash64(F.lit(""))))
-        return F.array_sort(F.array_distinct(F.transform(some, lambda h: F.lpad(F.hex(F.shiftrightunsigned(h, 32)), 8, "0"))))
+        return F.array_sort(F.array_distinct(F.transform(some, lambda h: F.shiftright(h, 32).cast("int"))))
 
-    return computed_once(words, lambda w: computed_once(chains(w), lambda h: readable(h, w)))
+    return computed_once(words, lambda w: computed_once(chains(w), lambda h: short(h, w)))
+
+
+def fingerprint(signatures: Column) -> Column:
+    """A signature set as text: eight hexadecimal digits for each."""
+    return F.array_join(F.transform(signatures, lambda x: F.lpad(F.right(F.hex(x), F.lit(8)), 8, "0")), "")
 
 
 def length_partition(signatures: Column) -> Column:
@@ -85,7 +90,7 @@ def compare_versions(texts: DataFrame) -> DataFrame:
         spot_signatures(text).alias("signatures"), spot_signatures(edited).alias("edited_signatures")), "fingerprints")
     following = signed.select(F.col("doc_id").alias("next_id"), F.col("signatures").alias("next_signatures"))
     return signed.join(following, "next_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", F.array_join("signatures", "").alias("fingerprint"),
-        F.array_join("edited_signatures", "").alias("edited_fingerprint"),
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("signatures")).alias("fingerprint"),
+        fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
         likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
         F.coalesce(likeness(F.col("signatures"), F.col("next_signatures")), F.lit(0.0)).alias("near_next"))

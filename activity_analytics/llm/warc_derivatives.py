@@ -12,55 +12,32 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import html
 import re
 import uuid
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_HIDDEN = {"script", "style", "noscript", "template", "head"}
-_BLOCKS = {"address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "figure", "footer", "form", "h1",
-           "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "tr", "ul"}
+# What a reader never sees, with its content.
+_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+# The rest of a tag; a ">" inside a quoted attribute does not end it.
+_TAG_REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# Tags that begin or end a line of text.
+_BLOCK = re.compile(
+    r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section"
+    r"|table|tr|ul)(?![\w-])" + _TAG_REST, re.IGNORECASE)
+_TAG = re.compile(r"<[/!?]?[a-zA-Z]" + _TAG_REST)
 
 Headers = list[tuple[str, str]]
 
 
-class _Text(HTMLParser):
-    """Collects the readable text of a page, one line per block."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.parts: list[str] = []
-        self.hidden = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.hidden += tag in _HIDDEN
-        if tag in _BLOCKS:
-            self.parts.append("\n")
-
-    def handle_endtag(self, tag: str) -> None:
-        self.hidden = max(0, self.hidden - (tag in _HIDDEN))
-        if tag in _BLOCKS:
-            self.parts.append("\n")
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self.parts.append("\n")
-
-    def handle_data(self, data: str) -> None:
-        if not self.hidden:
-            self.parts.append(re.sub(r"\s+", " ", data))
-
-
-def readable_text(html: str) -> str:
+def readable_text(page: str) -> str:
     """The text of a page as a reader sees it: no markup, scripts or styles, one line per block."""
-    parser = _Text()
-    parser.feed(html)
-    parser.close()
-    lines = (re.sub(" +", " ", line).strip() for line in "".join(parser.parts).split("\n"))
-    return "\n".join(line for line in lines if line)
+    flat = re.sub(r"\s+", " ", _HIDDEN.sub("", page))
+    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", flat)))
+    return "\n".join(line for line in map(str.strip, text.split("\n")) if line)
 
 
 def parse_headers(block: str) -> Headers:
