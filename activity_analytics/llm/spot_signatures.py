@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.barrier import computed_once
-from .staging import staged
 
 # Articles, prepositions, conjunctions and forms of "to be" in English, French, German and Spanish.
 ANCHORS = (
@@ -80,17 +79,18 @@ def likeness(a: Column, b: Column) -> Column:
 def compare_versions(texts: DataFrame) -> DataFrame:
     """Fingerprint each row's text and its edited version, and compare them with each other and the next text.
 
-    ``texts``: doc_id, text, edited, next_id (the row whose text to compare with; null for none).
+    ``texts``: doc_id, text, edited, next_signatures (``spot_signatures`` of the text to
+    compare with; null for none). Signatures are much smaller than texts, so a caller
+    that brings the next text from another row shuffles only these.
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
     """
     text, edited = (F.coalesce(F.col(c), F.lit("")) for c in ("text", "edited"))
-    signed = staged(texts.select(
-        "doc_id", "next_id", F.length(text).cast("long").alias("n_chars"),
-        F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
-        spot_signatures(text).alias("signatures"), spot_signatures(edited).alias("edited_signatures")), "fingerprints")
-    following = signed.select(F.col("doc_id").alias("next_id"), F.col("signatures").alias("next_signatures"))
-    return signed.join(following, "next_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("signatures")).alias("fingerprint"),
-        fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
-        likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-        F.coalesce(likeness(F.col("signatures"), F.col("next_signatures")), F.lit(0.0)).alias("near_next"))
+    counted = texts.select("doc_id", F.length(text).cast("long").alias("n_chars"),
+                           F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
+                           F.struct(spot_signatures(text).alias("own"), spot_signatures(edited).alias("edited"),
+                                    F.col("next_signatures").alias("next")).alias("signatures"))
+    compared = computed_once(F.col("signatures"), lambda s: F.struct(
+        fingerprint(s["own"]).alias("fingerprint"), fingerprint(s["edited"]).alias("edited_fingerprint"),
+        likeness(s["own"], s["edited"]).alias("near_edited"),
+        F.coalesce(likeness(s["own"], s["next"]), F.lit(0.0)).alias("near_next")))
+    return counted.select("doc_id", "n_chars", "edited_sha256", F.inline(F.array(compared)))
