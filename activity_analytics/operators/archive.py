@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import COLLECTOR_TZ, DETAIL_COLUMNS, EVENT_INT_FIELDS, LAUNCH_TEXT_FIELDS
+from ..functions.barrier import where_computed
+from ..functions.json_fields import json_object
 from ..functions.localtime import local_date
 from .binding import REASON, bind_json_logs, rejected, usable
+from .collector import route_by_text
 from .dedup import launch_order, earliest_per_key
 from .launches import with_log_date_hour
 
@@ -54,3 +57,19 @@ def first_launches_from_archive(lines: DataFrame, tz: str = COLLECTOR_TZ) -> Dat
     first = earliest_per_key(dated, ("log_date", "mid"), launch_order())
     return (first.withColumnRenamed("log_date", "logdate").withColumnRenamed("log_hour", "loghour")
             .select(*DETAIL_COLUMNS))
+
+
+def lost_logs(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Archived logs that never reached their topic: ``topic, value``, each text once.
+
+    The collector archives a log and sends the same text to one topic, but does not
+    wait for the send. Texts are matched by their SHA-256 digests, so the topic's texts
+    are not shuffled; equal lines are reduced to one before the shuffle.
+    """
+    digest = F.sha2(F.col("value").cast("binary"), 256).alias("digest")
+    archived = (lines.where(F.col("line").rlike(r"\A[ \t\r\n]*\{")).select(F.col("line").alias("value"))
+                .select(route_by_text(F.col("value")).alias("topic"), digest, "value")
+                .groupBy("topic", "digest").agg(F.first("value").alias("value")))
+    unsent = archived.join(records.select("topic", digest), ["topic", "digest"], "left_anti")
+    parsed = unsent.select("topic", "value", json_object(F.col("value")).isNotNull().alias("is_log"))
+    return where_computed(parsed, F.col("is_log")).select("topic", "value")
