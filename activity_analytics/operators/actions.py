@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import EVENT_TOPIC, STARTUP_TOPIC
+
 
 def daily_event_counts(dated_events: DataFrame) -> DataFrame:
     """Actions and distinct acting devices per (local date, action name); a null name is its own group."""
@@ -28,10 +30,7 @@ def top_items_per_day(dated_events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("log_date", F.col("item_rank").cast("int"), "itemid", "events")
 
 
-def device_day_summary(dated_launches: DataFrame, dated_events: DataFrame) -> DataFrame:
-    """Launches and actions per (local date, device); either can be 0."""
-    both = (dated_launches.select("log_date", "mid", F.lit(1).alias("is_launch"), F.lit(0).alias("is_event"))
-            .unionByName(dated_events.select("log_date", "mid", F.lit(0).alias("is_launch"),
-                                             F.lit(1).alias("is_event"))))
-    return both.groupBy("log_date", "mid").agg(F.sum("is_launch").cast("bigint").alias("launches"),
-                                               F.sum("is_event").cast("bigint").alias("events"))
+def device_day_summary(dated_logs: DataFrame) -> DataFrame:
+    """Launches and actions per (local date, device), from usable logs of both topics; either can be 0."""
+    return dated_logs.groupBy("log_date", "mid").agg(F.count_if(F.col("topic") == STARTUP_TOPIC).alias("launches"),
+                                                     F.count_if(F.col("topic") == EVENT_TOPIC).alias("events"))

@@ -104,3 +104,9 @@ def dated_events(records: DataFrame, tz: str = COLLECTOR_TZ, keep: Sequence[str]
                  fields: Sequence[str] = EVENT_TEXT_FIELDS, int_fields: Sequence[str] = EVENT_INT_FIELDS) -> DataFrame:
     """Valid in-app actions with their local date and hour."""
     return with_log_date_hour(parse_event_logs(records, keep, fields, int_fields), tz)
+
+
+def parse_both_topics(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("topic",)) -> DataFrame:
+    """Usable launches and in-app actions in one pass: ``keep``, the text ``fields`` (``mid`` always is one) and ``ts``."""
+    both = records.where(F.col("topic").isin(STARTUP_TOPIC, EVENT_TOPIC))
+    return usable(bind_json_logs(both, "value", _with_mid(fields), keep=keep))

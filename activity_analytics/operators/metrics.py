@@ -71,16 +71,24 @@ def hourly_launches(dated: DataFrame) -> DataFrame:
                                                      F.countDistinct("mid").alias("devices"))
 
 
+def _with_cohort(dated: DataFrame, seen: DataFrame) -> DataFrame:
+    """``log_date, mid, cohort_date`` once per device and active date.
+
+    ``cohort_date`` is the date of the device's first launch, or null if the seen set
+    held the device earlier. Launches are reduced to one row per device and date first.
+    """
+    pairs = dated.select("log_date", "mid").distinct()
+    earliest_seen = seen.groupBy("mid").agg(F.min("log_date").alias("_seen_first"))
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    unseen = F.col("_seen_first").isNull() | (F.col("_seen_first") >= F.col("_first"))
+    return (pairs.withColumn("_first", first).join(earliest_seen, "mid", "left")
+            .select("log_date", "mid", F.when(unseen, F.col("_first")).alias("cohort_date")))
+
+
 def new_devices_per_day(dated: DataFrame, seen: DataFrame) -> DataFrame:
     """Per local date: devices whose first launch falls on it and that the seen set held on no earlier date."""
-    first = dated.groupBy("mid").agg(F.min("log_date").alias("first_date"))
-    earliest_seen = seen.groupBy("mid").agg(F.min("log_date").alias("seen_first"))
-    fresh = (first.join(earliest_seen, "mid", "left")
-             .where(F.col("seen_first").isNull() | (F.col("seen_first") >= F.col("first_date")))
-             .groupBy(F.col("first_date").alias("log_date")).agg(F.count(F.lit(1)).alias("new_devices")))
-    dates = dated.select("log_date").distinct()
-    return (dates.join(fresh, "log_date", "left")
-            .select("log_date", F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices")))
+    return _with_cohort(dated, seen).groupBy("log_date").agg(
+        F.count_if(F.col("log_date") == F.col("cohort_date")).alias("new_devices"))
 
 
 def late_records(dated: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:
@@ -110,23 +118,12 @@ def approx_daily_active_by_area(dated: DataFrame, rsd: float = APPROX_RSD) -> Da
 
 
 def device_retention(dated: DataFrame, seen: DataFrame, after_days=(1, 7)) -> DataFrame:
-    """Per cohort date: new devices (as in :func:`new_devices_per_day`) and how many launch again N days later.
-
-    The join pairs each new device with its distinct active dates (at most one
-    row per device and day, so a hot device adds no more than its active days).
-    """
-    first = dated.groupBy("mid").agg(F.min("log_date").alias("cohort_date"))
-    earliest_seen = seen.groupBy("mid").agg(F.min("log_date").alias("seen_first"))
-    cohort = (first.join(earliest_seen, "mid", "left")
-              .where(F.col("seen_first").isNull() | (F.col("seen_first") >= F.col("cohort_date")))
-              .select("mid", "cohort_date"))
-    active = dated.select("log_date", "mid").distinct()
-    gaps = (cohort.join(active, "mid")
-            .withColumn("_gap", F.datediff(F.to_date("log_date"), F.to_date("cohort_date"))))
-    counts = [F.countDistinct(F.when(F.col("_gap") == 0, F.col("mid"))).alias("cohort_devices")]
-    counts += [F.countDistinct(F.when(F.col("_gap") == n, F.col("mid"))).alias(f"returned_day_{n}")
-               for n in after_days]
-    return gaps.groupBy(F.col("cohort_date").alias("log_date")).agg(*counts)
+    """Per cohort date: new devices (as in :func:`new_devices_per_day`) and how many launch again N days later."""
+    gap = F.datediff(F.to_date("log_date"), F.to_date("cohort_date"))
+    gaps = _with_cohort(dated, seen).where("cohort_date is not null").select("cohort_date", gap.alias("_gap"))
+    return gaps.groupBy(F.col("cohort_date").alias("log_date")).agg(
+        F.count_if(F.col("_gap") == 0).alias("cohort_devices"),
+        *[F.count_if(F.col("_gap") == n).alias(f"returned_day_{n}") for n in after_days])
 
 
 def weekly_active(dated: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..config import EVENT_TOPIC, LAUNCH_TEXT_FIELDS, STARTUP_TOPIC
 from ..operators import archive, devices, launches
-from ..operators.binding import bind_json_logs, usable
 from ..session import new_work_dir
 from ..sources import files
 from ..sources.tables import ARCHIVE_LINES, DAU_DETAIL, SEEN_DEVICES, TOPIC_RECORDS, UPLOADS, read_table
@@ -26,9 +25,8 @@ def actions_with_launch(spark: SparkSession, data_dir: str) -> DataFrame:
     Both topics are parsed in one pass into a typed table, which the rest reads.
     """
     path = f"{new_work_dir(spark, 'actions_with_launch')}/logs"
-    both = read_table(spark, data_dir, TOPIC_RECORDS).where(F.col("topic").isin(STARTUP_TOPIC, EVENT_TOPIC))
-    write_whole(usable(bind_json_logs(both, "value", (*LAUNCH_TEXT_FIELDS, "evid"),
-                                      keep=("topic", *launches.RECORD_POSITION))), path)
+    write_whole(launches.parse_both_topics(read_table(spark, data_dir, TOPIC_RECORDS), (*LAUNCH_TEXT_FIELDS, "evid"),
+                                           keep=("topic", *launches.RECORD_POSITION)), path)
     logs = spark.read.parquet(path)
     actions = logs.where(F.col("topic") == EVENT_TOPIC).select(*launches.RECORD_POSITION, "mid", "evid", "ts")
     return devices.actions_with_launch(actions, logs.where(F.col("topic") == STARTUP_TOPIC))

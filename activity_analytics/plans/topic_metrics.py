@@ -152,9 +152,8 @@ def top_items_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = _records(spark, data_dir)
-    return actions.device_day_summary(launches.dated_launches(records, keep=(), fields=()),
-                                      launches.dated_events(records, keep=(), fields=(), int_fields=()))
+    logs = launches.parse_both_topics(_records(spark, data_dir), fields=())
+    return actions.device_day_summary(launches.with_log_date_hour(logs))
 
 
 def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
