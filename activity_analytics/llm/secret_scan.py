@@ -23,7 +23,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import zstandard
@@ -49,6 +49,16 @@ _UNICODE = re.compile(r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{
                       r"|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 # The shortest secret in base64 takes this many characters.
 _BASE64_LENGTH = 20
+_ALPHABET = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+# Lines of base64 with the line end before each; they may be indented.
+_WRAPPED = re.compile(r"\n[ \t]*+[A-Za-z0-9+/_-]++(?:[ \t\r]*+\n[ \t]*+[A-Za-z0-9+/_-]++)*+")
+# How gzip, bzip2, xz, Zstandard and zlib data begin in base64.
+_COMPRESSED = re.compile(r"(?=H4sI|Qlpo|/Td6WFoA|KLUv/[Q-f]|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r])")
+# Characters of base64 decoded at once where compressed data may begin.
+_PART = 1 << 14
+# Secrets and all their encodings are printable ASCII; the shortest secret has 16 characters.
+_PRINTABLE = re.compile(rb"[\t\n\r\x20-\x7E]{16,}")
 _UNPRINTABLE = re.compile(r"[\x00-\x08\x0E-\x1F\x7F-\x9F]")
 
 # Decompressed data is scanned in pieces of this size, whatever its full size.
@@ -170,14 +180,17 @@ def _zstandard_pieces(data: Iterator[bytes]) -> Iterator[bytes]:
 _BROKEN = (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError)
 
 
-def _texts_inside(data: bytes) -> Iterator[tuple[str, bool]]:
-    """Printable UTF-8 text in ``data`` below all its compression, in pieces, and whether it was compressed.
+def _base64_parts(run: str, start: int) -> Iterator[bytes]:
+    """The data that ``run`` encodes from ``start`` on, in parts."""
+    return (_base64_bytes(run[k:k + _PART]) for k in range(start, len(run), _PART))
+
+
+def _texts_inside(stream: Iterable[bytes]) -> Iterator[str]:
+    """Printable UTF-8 text in the compressed ``stream`` below all its compression, in pieces.
 
     Data that equals the data it was decompressed from ends the search.
     """
-    stream: Iterable[bytes] = [data]
     seen: set[bytes] = set()
-    compressed = False
     try:
         while True:
             stream = iter(stream)
@@ -190,52 +203,96 @@ def _texts_inside(data: bytes) -> Iterator[tuple[str, bool]]:
             inner = _inflated(head, stream)
             if inner is None:
                 break
-            stream, compressed = inner, True
+            stream = inner
         decoder, tail = codecs.getincrementaldecoder("utf-8")(), ""
         for piece in stream:
             text = decoder.decode(piece)
             if _UNPRINTABLE.search(text):
                 return
-            yield tail + text, compressed
+            yield tail + text
             tail = (tail + text)[-OVERLAP:]
     except (*_BROKEN, UnicodeDecodeError):
         return
 
 
+def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Runs of the base64 alphabet that go on over line ends, as the begin and end of each of their lines."""
+    for m in _WRAPPED.finditer(text):
+        end = m.start()
+        while end and text[end - 1] in " \t\r":
+            end -= 1
+        start = end
+        while start and text[start - 1] in _ALPHABET:
+            start -= 1
+        if m.end() - start > _BASE64_LENGTH:
+            lines = [line.span() for line in _LINE.finditer(text, start, m.end())]
+            if len(lines) > 1:
+                yield lines
+
+
+def _base64_bytes(run: str) -> bytes:
+    run = run[:len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
 def _base64_layers(text: str, to_text: ToText) -> Iterator[tuple[str, ToText]]:
-    for m in _RUN.finditer(text):
-        if m.end() - m.start() < _BASE64_LENGTH:
-            continue
-        run = m[0].replace("-", "+").replace("_", "/")
-        run = run[:len(run) - (len(run) % 4 == 1)]
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-        for inside, compressed in _texts_inside(data):
-            if compressed or not inside.isascii():
-                yield inside, lambda start, end, m=m: to_text(m.start(), m.end())
-            else:
-                yield inside, lambda start, end, m=m: to_text(
-                    m.start() + start * 4 // 3, min(m.end(), m.start() - (-end * 4 // 3)))
+    """What is written in base64: in each run by itself, and in lines that are one run when joined.
+
+    Where the encoded data begins is unknown, as a path or a name may stand right before
+    it. Plain text shows at one of the four alignments, compressed data by its first bytes.
+    """
+    alone = ([run.span()] for run in _RUN.finditer(text) if run.end() - run.start() >= _BASE64_LENGTH)
+    for lines in chain(alone, _wrapped_runs(text)):
+        run = "".join(text[start:end] for start, end in lines).replace("-", "+").replace("_", "/")
+        begins = [0, *accumulate(end - start for start, end in lines)]
+
+        def outer(start: int, end: int, lines=lines, begins=begins) -> tuple[int, int]:
+            first, last = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
+            return to_text(lines[first][0] + start - begins[first], lines[last][0] + end - begins[last])
+
+        for shift in range(4):
+            for m in _PRINTABLE.finditer(_base64_bytes(run[shift:])):
+                yield m[0].decode(), lambda start, end, outer=outer, shift=shift, at=m.start(), size=len(run): outer(
+                    shift + (at + start) * 4 // 3, min(size, shift - (-(at + end) * 4 // 3)))
+        for m in _COMPRESSED.finditer(run):
+            for inside in _texts_inside(_base64_parts(run, m.start())):
+                yield inside, lambda start, end, outer=outer, at=m.start(), size=len(run): outer(at, size)
+
+
+def _layers(text: str, to_text: ToText) -> Iterator[tuple[str, ToText]]:
+    """Everything in ``text`` that decodes, and how its spans map back."""
+    yield from _base64_layers(text, to_text)
+    if "%" in text and (plain := _unescaped(text, _PERCENT, _percent_character, to_text)):
+        yield plain
+    if ("\\" in text or "&#" in text) and (plain := _unescaped(text, _UNICODE, _unicode_character, to_text)):
+        yield plain
+
+
+def _outermost(spans: set[Span]) -> Iterator[Span]:
+    """``spans`` without those inside another of their kind: the same secret, read from another start."""
+    reach: dict[str, int] = {}
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if end > reach.get(kind, -1):
+            reach[kind] = end
+            yield kind, start, end
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets written plainly, and all secrets with those in decoded layers; by start, then kind as listed."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     plain = sorted(scan_layer(text), key=order)
-    found = set(plain)
-    worklist: list[tuple[str, ToText, frozenset[str]]] = [(text, lambda start, end: (start, end), frozenset())]
+    decoded: set[Span] = set()
+    # Layers are unwrapped one at a time, so that only those around the current one are held.
+    worklist = [(_layers(text, lambda start, end: (start, end)), frozenset([text]))]
     while worklist:
-        layer, to_text, outside = worklist.pop()
-        inner: list[tuple[str, ToText]] = list(_base64_layers(layer, to_text))
-        if "%" in layer:
-            inner.append(_unescaped(layer, _PERCENT, _percent_character, to_text))
-        if "\\" in layer or "&#" in layer:
-            inner.append(_unescaped(layer, _UNICODE, _unicode_character, to_text))
-        for unwrapped in filter(None, inner):
-            if unwrapped[0] == layer or unwrapped[0] in outside:
-                continue
-            found.update((kind, *unwrapped[1](start, end)) for kind, start, end in scan_layer(unwrapped[0]))
-            worklist.append((*unwrapped, outside | {layer}))
-    return plain, sorted(found, key=order)
+        layers, outside = worklist[-1]
+        layer, to_text = next(layers, (None, None))
+        if layer is None:
+            worklist.pop()
+        elif layer not in outside:
+            decoded.update((kind, *to_text(start, end)) for kind, start, end in scan_layer(layer))
+            worklist.append((_layers(layer, to_text), outside | {layer}))
+    return plain, sorted({*plain, *_outermost(decoded)}, key=order)
 
 
 def spans_text(spans: list[Span]) -> str:
