@@ -15,14 +15,13 @@ from __future__ import annotations
 
 import base64
 import bz2
-import codecs
 import hashlib
 import html
 import lzma
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from itertools import accumulate, chain
 
 import pyarrow as pa
@@ -59,9 +58,14 @@ _COMPRESSED = re.compile(r"(?=H4sI|Qlpo|/Td6WFoA|KLUv/[Q-f]|eA[E-H]|eF[4-7]|eJ[w
 _PART = 1 << 14
 # Secrets and all their encodings are printable ASCII; the shortest secret has 16 characters.
 _PRINTABLE = re.compile(rb"[\t\n\r\x20-\x7E]{16,}")
-_UNPRINTABLE = re.compile(r"[\x00-\x08\x0E-\x1F\x7F-\x9F]")
-
-# Decompressed data is scanned in pieces of this size, whatever its full size.
+# Bytes that tell the kinds of compressed data apart, and those that tell a layer from the ones around it.
+_MAGIC_LENGTH = 6
+_HEAD = 512
+_RUN_BYTES = "".join(sorted(_ALPHABET)).encode() + b" \t\r\n"
+# Up to the last space between two words of a line.
+_LAST_GAP = re.compile(rb"(?s:.*)[^ \t\r\n][ \t]+(?=[^ \t\r\n])")
+
+# Decompressed data is scanned in pieces of this size, whatever its full size; only a base64 run makes a piece longer.
 PIECE = 1 << 20
 # Characters repeated from the previous piece, so that a secret on the seam is found.
 OVERLAP = 4096
@@ -128,53 +132,64 @@ def _unescaped(text: str, pattern: re.Pattern, character: Callable[[str], str |
     return "".join(parts), outer
 
 
-def _inflated(head: bytes, data: Iterator[bytes]) -> Iterator[bytes] | None:
-    """Pieces of the decompressed stream, or None if ``data``, which begins with ``head``, is not compressed."""
+def _decompressor(head: bytes):
+    """A decompressor for data that begins with ``head``, or None if it is not compressed."""
     if head[:2] == b"\x1f\x8b" or (head[:1] == b"\x78" and len(head) > 1 and int.from_bytes(head[:2]) % 31 == 0):
-        return _zlib_pieces(data)
+        return zlib.decompressobj(47)
     if head[:3] == b"BZh":
-        return _pieces(bz2.BZ2Decompressor(), data)
+        return bz2.BZ2Decompressor()
     if head[:6] == b"\xfd7zXZ\x00":
-        return _pieces(lzma.LZMADecompressor(), data)
+        return lzma.LZMADecompressor()
     if head[:4] == b"\x28\xb5\x2f\xfd":
-        return _zstandard_pieces(data)
+        return zstandard.ZstdDecompressor().decompressobj()
     return None
 
 
-def _zlib_pieces(data: Iterator[bytes]) -> Iterator[bytes]:
-    inflater = zlib.decompressobj(47)
-    for part in data:
-        while part:
-            yield inflater.decompress(part, PIECE)
-            part = inflater.unconsumed_tail
-
-
-def _pieces(inflater: bz2.BZ2Decompressor | lzma.LZMADecompressor, data: Iterator[bytes]) -> Iterator[bytes]:
-    for part in data:
-        while not inflater.eof:
-            yield inflater.decompress(part, PIECE)
-            part = b""
-            if inflater.needs_input:
-                break
-
-
-class _Pipe:
-    """A readable file over an iterator of byte strings."""
-
-    def __init__(self, data: Iterator[bytes]):
-        self.data, self.rest = data, b""
+def _pieces(inflater, data: bytes) -> Generator[bytes, None, bytes]:
+    """What ``inflater`` makes of ``data``, in pieces of bounded size; returns what follows the end of the member."""
+    if isinstance(inflater, (bz2.BZ2Decompressor, lzma.LZMADecompressor)):
+        yield inflater.decompress(data, PIECE)
+        while not (inflater.eof or inflater.needs_input):
+            yield inflater.decompress(b"", PIECE)
+    elif isinstance(inflater, type(zlib.decompressobj())):
+        piece = bytes(PIECE)
+        while not inflater.eof and (data or len(piece) == PIECE):
+            piece = inflater.decompress(data, PIECE)
+            data = inflater.unconsumed_tail
+            yield piece
+    else:
+        # A Zstandard block of four bytes can stand for 128 KiB, and the output of a call has no limit.
+        for k in range(0, len(data), 64):
+            yield inflater.decompress(data[k:k + 64])
+            if inflater.eof:
+                return inflater.unused_data + data[k + 64:]
+    return inflater.unused_data
 
-    def read(self, size: int = -1) -> bytes:
-        if not self.rest:
-            self.rest = next(self.data, b"")
-        out, self.rest = (self.rest, b"") if size < 0 else (self.rest[:size], self.rest[size:])
-        return out
 
+def _unpacked(stream: Iterator[bytes], with_rest: bool) -> Iterator[bytes]:
+    """The content of all compressed members of ``stream``, one after another.
 
-def _zstandard_pieces(data: Iterator[bytes]) -> Iterator[bytes]:
-    with zstandard.ZstdDecompressor().stream_reader(_Pipe(data)) as reader:
-        while piece := reader.read(PIECE):
-            yield piece
+    What follows them, or cannot be decompressed, comes as it is if ``with_rest``.
+    """
+    inflater, data = None, b""
+    for part in chain(stream, [None]):
+        data += part or b""
+        while data and (inflater or part is None or len(data) >= _MAGIC_LENGTH):
+            if inflater is None:
+                if data[0] == 0:  # padding between members
+                    data = data.lstrip(b"\0")
+                    continue
+                inflater = _decompressor(data)
+            try:
+                unused = None if inflater is None else (yield from _pieces(inflater, data))
+            except _BROKEN:
+                unused = None
+            if unused is None:
+                if with_rest:
+                    yield data
+                    yield from stream
+                return
+            data, inflater = unused, None if inflater.eof else inflater
 
 
 _BROKEN = (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError)
@@ -185,34 +200,55 @@ def _base64_parts(run: str, start: int) -> Iterator[bytes]:
     return (_base64_bytes(run[k:k + _PART]) for k in range(start, len(run), _PART))
 
 
-def _texts_inside(stream: Iterable[bytes]) -> Iterator[str]:
-    """Printable UTF-8 text in the compressed ``stream`` below all its compression, in pieces.
-
-    Data that equals the data it was decompressed from ends the search.
-    """
+def _content(stream: Iterator[bytes]) -> Iterator[bytes]:
+    """The compressed ``stream`` below all its compression; data that begins like an outer layer is left as it is."""
     seen: set[bytes] = set()
-    try:
-        while True:
-            stream = iter(stream)
-            head = next((x for x in stream if x), b"")
-            mark = hashlib.blake2b(head, digest_size=16).digest()
-            if mark in seen:
-                return
-            seen.add(mark)
-            stream = chain([head], stream)
-            inner = _inflated(head, stream)
-            if inner is None:
+    while True:
+        head = b""
+        for part in stream:
+            head += part
+            if len(head) >= _HEAD:
                 break
-            stream = inner
-        decoder, tail = codecs.getincrementaldecoder("utf-8")(), ""
-        for piece in stream:
-            text = decoder.decode(piece)
-            if _UNPRINTABLE.search(text):
-                return
-            yield tail + text
-            tail = (tail + text)[-OVERLAP:]
-    except (*_BROKEN, UnicodeDecodeError):
-        return
+        stream = chain([head], stream)
+        if head[:_HEAD] in seen or _decompressor(head) is None:
+            return stream
+        # What is not compressed in the outermost data is found without this.
+        stream = _unpacked(stream, with_rest=bool(seen))
+        seen.add(head[:_HEAD])
+
+
+def _run_start(data: bytes) -> int:
+    """Where the base64 run begins that ``data`` ends in, and that may go on after it."""
+    other = len(data.rstrip(_RUN_BYTES))
+    gap = _LAST_GAP.match(data, other)
+    return gap.end() if gap else other
+
+
+def _texts_inside(stream: Iterator[bytes]) -> Iterator[str]:
+    """The printable stretches in the compressed ``stream`` below all its compression.
+
+    They come piece by piece; a base64 run that a piece ends in is held back until it is whole.
+    """
+    held, fresh, size = [], [], 0
+    for part in chain(_content(stream), [None]):
+        if part is not None:
+            fresh.append(part)
+            size += len(part)
+            if size < PIECE:
+                continue
+        data = b"".join(fresh)
+        fresh, size = [], 0
+        cut = len(data) if part is None else _run_start(data)
+        if cut or part is None:
+            block = b"".join([*held, data[:cut]])
+            yield from (m[0].decode() for m in _PRINTABLE.finditer(block))
+            held = [block[-OVERLAP:]]
+        held.append(data[cut:])
+
+
+def _base64_bytes(run: str) -> bytes:
+    run = run[:len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
 def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -230,11 +266,6 @@ def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
                 yield lines
 
 
-def _base64_bytes(run: str) -> bytes:
-    run = run[:len(run) - (len(run) % 4 == 1)]
-    return base64.b64decode(run + "=" * (-len(run) % 4))
-
-
 def _base64_layers(text: str, to_text: ToText) -> Iterator[tuple[str, ToText]]:
     """What is written in base64: in each run by itself, and in lines that are one run when joined.
 
