@@ -4,11 +4,12 @@
    signature. Texts with equal sets form one class, represented by its smallest id.
 2. Signatures are cut into bands; classes that agree on a whole band are candidates.
    The number of rows in a band is the largest that misses a pair at the threshold
-   with at most ``miss_probability``.
+   with at most ``BAND_SHARE`` of ``miss_probability``.
 3. Every candidate is first compared with the smallest member of its band bucket.
    The signatures are compared in batches; after each batch a pair is given up when
-   the posterior chance that its similarity reaches the threshold is below
-   ``miss_probability``. Survivors are verified on their full shingle sets.
+   the posterior chance that its similarity reaches the threshold is below that
+   look's share of what the bands leave of ``miss_probability``. Survivors are
+   verified on their full shingle sets.
 4. In buckets that still hold classes of several components, all remaining pairs
    across components are compared in the same way, in blocks of bounded size. Only
    links leave these tasks, at most one for each two components that meet.
@@ -34,37 +35,47 @@ from .word_hashes import mix, shingle_sets
 SIGNATURE_SIZE = 120
 # Signature positions compared before each look at the posterior.
 BATCH = 24
+# Most of the miss probability that the bands may use up; the looks share the rest.
+BAND_SHARE = 0.8
 # Members of a bucket compared in one task; a larger bucket is compared block by block.
 BLOCK = 1000
 
 
+def band_miss(threshold: float, rows: int, size: int = SIGNATURE_SIZE) -> float:
+    """The chance that a pair at ``threshold`` agrees on no band of ``rows`` rows."""
+    return (1 - threshold ** rows) ** (size // rows)
+
+
 def band_rows(threshold: float, miss_probability: float, size: int = SIGNATURE_SIZE) -> int:
     """Most rows per band that still miss a pair at ``threshold`` with at most ``miss_probability``."""
-    fits = [r for r in range(1, size + 1) if (1 - threshold ** r) ** (size // r) <= miss_probability]
-    return max(fits, default=1)
+    return max((r for r in range(1, size + 1) if band_miss(threshold, r, size) <= miss_probability), default=1)
 
 
 def least_matches(compared: int, threshold: float, miss_probability: float) -> int:
-    """Fewest matches in ``compared`` positions that leave a pair a chance of reaching ``threshold``.
+    """Most matches in ``compared`` positions that a pair at ``threshold`` stays below with at most ``miss_probability``.
 
     With a uniform prior, the posterior chance of a similarity of at least ``t``
-    after ``m`` matches in ``n`` positions is P(Binomial(n + 1, t) <= m).
+    after ``m`` matches in ``n`` positions is P(Binomial(n + 1, t) <= m). It is below
+    the chance P(Binomial(n, t) <= m) that is held to ``miss_probability`` here.
     """
     chance = 0.0
     for m in range(compared + 1):
-        chance += math.comb(compared + 1, m) * threshold ** m * (1 - threshold) ** (compared + 1 - m)
-        if chance >= miss_probability:
+        chance += math.comb(compared, m) * threshold ** m * (1 - threshold) ** (compared - m)
+        if chance > miss_probability:
             return m
     return compared
 
 
 class PairVerifier:
-    """Compares one signature and shingle set with many others."""
+    """Compares one signature and shingle set with many others.
+
+    All looks at the signatures together lose a pair at the threshold with at most ``miss_probability``.
+    """
 
     def __init__(self, percent: int, miss_probability: float):
         self.percent = percent
-        self.steps = [(k, least_matches(k, percent / 100, miss_probability))
-                      for k in range(BATCH, SIGNATURE_SIZE + 1, BATCH)]
+        looks = range(BATCH, SIGNATURE_SIZE + 1, BATCH)
+        self.steps = [(k, least_matches(k, percent / 100, miss_probability / len(looks))) for k in looks]
 
     def plausible(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Indexes of ``others`` whose similarity may reach the threshold, judged batch by batch."""
@@ -86,6 +97,12 @@ class PairVerifier:
         return 100 * common >= self.percent * (len(both) - common)
 
 
+def search_plan(percent: int, miss_probability: float) -> tuple[int, PairVerifier]:
+    """Rows per band and a verifier that together lose a pair at the threshold with at most ``miss_probability``."""
+    rows = band_rows(percent / 100, BAND_SHARE * miss_probability)
+    return rows, PairVerifier(percent, max(0.0, miss_probability - band_miss(percent / 100, rows)))
+
+
 def _hash_family() -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.Generator(np.random.PCG64(20240301))
     draws = rng.integers(0, 1 << 64, (2, SIGNATURE_SIZE, 1), np.uint64)
@@ -196,11 +213,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A text with fewer words counts as one shingle. Null and empty texts have an
     empty set and stay alone. Rows that repeat an id and text are kept or dropped
-    together. A row without an id cannot represent a group: it is kept only when no
+    together. A pair exactly at the threshold is missed with a chance of at most
+    ``miss_probability``. A row without an id cannot represent a group: it is kept only when no
     row with an id is in its group. Other columns of ``docs`` are not read.
     """
-    rows = band_rows(percent / 100, miss_probability)
-    verifier = PairVerifier(percent, miss_probability)
+    rows, verifier = search_plan(percent, miss_probability)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = staged(_signatures(texts, width, rows), "signatures")
 
