@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .byte_bpe import encode_texts
+from .collocations import collocations
 from .near_duplicates import near_duplicates
+from .parity_join import similar_texts
 from .quality_classifier import score_quality
 from .quality_rules import quality_report
 from .repeated_passages import remove_repeats
@@ -69,3 +71,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without its repeats of 100 bytes or more."""
     return remove_repeats(read_documents(spark, data_dir)).drop("kept_bytes")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_documents(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to at least 90 percent."""
+    return similar_texts(read_documents(spark, data_dir), width=3, percent=90)
