@@ -34,8 +34,8 @@ OVERLAP = LONGEST - 1
 TRIGGER = 16
 # Bits of the filter that tells frequent n-grams (16 MB in every worker).
 FILTER_BITS = 1 << 27
-# Phrases that a task remembers having named; more than these are named again.
-REMEMBERED_NAMES = 1 << 20
+# A phrase's text is first looked for in one of so many of its occurrences.
+NAMED_ONE_IN = 25
 
 _WEIGHTS = mix(np.arange(1, LONGEST + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -180,31 +180,40 @@ def _count(chunks: DataFrame, lengths: Sequence[int], least: int, known: tuple[i
     return rows.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def _named(chunks: DataFrame, counted: DataFrame) -> DataFrame:
-    """``lang, phrase, n`` for the n-grams in ``counted``, with their texts taken from the dictionary."""
+def _named(chunks: DataFrame, counted: DataFrame, one_in: int) -> DataFrame:
+    """``key, lang, phrase`` for n-grams in ``counted``, read from one in ``one_in`` of their occurrences."""
     bits = chunks.sparkSession.sparkContext.broadcast(_frequent_filter(counted))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, np.uint64)
         for batch in batches:
+            draw = batch.column(4).to_numpy().view(np.uint64)
             for run in NgramReader(batch).runs():
-                whole, fresh = run.raw.tobytes(), []
+                whole = run.raw.tobytes()
                 for length in range(1, LONGEST + 1):
                     keys = run.keys(length)
-                    place = np.flatnonzero(run.owned & (run.left >= length) & _member(bits.value, keys))
+                    chosen = run.owned & (run.left >= length) & (mix(keys ^ draw[run.row]) % np.uint64(one_in) == 0)
+                    place = np.flatnonzero(chosen)
+                    place = place[_member(bits.value, keys[place])]
                     found, one = np.unique(keys[place], return_index=True)
-                    new = ~np.isin(found, known, assume_unique=True)
-                    place = place[one[new]]
+                    place = place[one]
                     texts = [whole[a:b] for a, b in zip(run.first[place].tolist(), run.stop[place + length - 1].tolist())]
-                    fresh.append(found[new])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found[new].view(np.int64)), batch.column(3).take(pa.array(run.row[place])),
+                        [pa.array(found.view(np.int64)), batch.column(3).take(pa.array(run.row[place])),
                          pa.array(texts, pa.binary()).cast(pa.string())], names=["key", "lang", "phrase"])
-                known = np.concatenate([known if len(known) < REMEMBERED_NAMES else known[:0], *fresh])
 
-    texts = chunks.select(F.xxhash64("lang"), "chunk", "starts", "lang") \
-        .mapInArrow(named, "key long, lang string, phrase string").distinct()
-    return texts.join(counted, "key").select("lang", "phrase", "n")
+    rows = chunks.select(F.xxhash64("lang"), "chunk", "starts", "lang", F.xxhash64("chunk", "starts"))
+    texts = rows.mapInArrow(named, "key long, lang string, phrase string").distinct()
+    return texts.join(counted.select("key"), "key", "left_semi")
+
+
+def _phrases(chunks: DataFrame, counted: DataFrame) -> DataFrame:
+    """``lang, phrase, n`` for the n-grams in ``counted``, with their texts taken from the dictionary.
+
+    A few occurrences name most of them; a second pass looks through all occurrences of the rest.
+    """
+    most = staged(_named(chunks, counted, NAMED_ONE_IN), "names")
+    rest = _named(chunks, staged(counted.join(most, "key", "left_anti"), "unnamed"), 1)
+    return most.union(rest).join(counted, "key").select("lang", "phrase", "n")
 
 
 def _scored(phrases: DataFrame, totals: DataFrame) -> DataFrame:
@@ -259,7 +268,7 @@ def collocations(docs: DataFrame, text_col: str = "text", group_col: str = "lang
     words = staged(_count(chunks, [1], least, None), "frequent-words")
     pairs = staged(_count(chunks, [2], least, (1, words)), "frequent-pairs")
     longer = staged(_count(chunks, range(3, LONGEST + 1), least, (2, pairs)), "frequent-phrases")
-    phrases = staged(_named(chunks, words.union(pairs).union(longer)), "phrases")
+    phrases = staged(_phrases(chunks, words.union(pairs).union(longer)), "phrases")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (_without_parts(_scored(phrases, totals)).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
