@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .word_hashes import range_hashes, text_chunks
+from .worker_memory import releasing
 
-# Words a worker process remembers before it starts afresh; this bounds its memory, not what it encodes.
-REMEMBERED_WORDS = 800_000
+# Bytes of encoded words a worker process remembers before it starts afresh; this bounds its memory, not what it encodes.
+REMEMBERED_BYTES = 48 << 20
 # Words given to one recursive query.
 QUERY_WORDS = 20_000
 # Rows per output batch; token arrays are larger than their texts.
@@ -170,25 +171,32 @@ class _Memory:
         self.clear()
 
     def clear(self) -> None:
-        self.index: dict[int, int] = {}
+        # Ascending word hashes, and the place of each word among the stored tokens and bytes.
+        self.hashes, self.order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.tokens, self.bytes = _Pieces(np.int32), _Pieces(np.uint8)
 
+    def size(self) -> int:
+        """Bytes held for words."""
+        return self.hashes.nbytes + self.order.nbytes + sum(p.flat.nbytes + p.ends.nbytes for p in (self.tokens, self.bytes))
+
     def places(self, raw: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The place of each word ``raw[start:stop]``, encoding and decoding those not met before."""
         distinct, first, inverse = np.unique(range_hashes(raw, starts, stops, False), return_index=True,
                                              return_inverse=True)
-        if len(self.index) + len(distinct) > REMEMBERED_WORDS:
+        if self.size() > REMEMBERED_BYTES:
             self.clear()
-        keys = distinct.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.index]
-        if new:
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
             whole = raw.tobytes()
             ids = self.codec.encode([whole[starts[k]:stops[k]] for k in first[new]])
             plain = self.codec.decode(ids)
-            self.index.update(zip((keys[k] for k in new), range(len(self.index), len(self.index) + len(new))))
+            hashes = np.concatenate([self.hashes, distinct[new]])
+            order = np.concatenate([self.order, len(self.order) + np.arange(len(new))])
+            ascending = np.argsort(hashes, kind="stable")
+            self.hashes, self.order = hashes[ascending], order[ascending]
             self.tokens.add(ids, np.fromiter((i for word in ids for i in word), np.int32))
             self.bytes.add(plain, np.frombuffer(b"".join(plain), np.uint8))
-        return np.fromiter((self.index[h] for h in keys), np.int64, len(keys))[inverse]
+        return self.order[np.searchsorted(self.hashes, distinct)][inverse]
 
 
 _memories: dict[int, _Memory] = {}
@@ -229,7 +237,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     kind = columns.schema[id_col].dataType.simpleString()
     names = [id_col, "tokens", "decoded", *[text_col] * keep_text]
     types = [kind, "array<int>", "binary", "string"]
-    return columns.mapInArrow(encode, ", ".join(f"`{n}` {t}" for n, t in zip(names, types)))
+    return columns.mapInArrow(releasing(encode), ", ".join(f"`{n}` {t}" for n, t in zip(names, types)))
 
 
 def _encode_chunk(memory: _Memory, raw: np.ndarray, at: np.ndarray) -> tuple[pa.Array, pa.Array]:
@@ -259,4 +267,4 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(plain, pa.binary())], names=[id_col, "decoded"])
 
     kind = columns.schema[id_col].dataType.simpleString()
-    return columns.mapInArrow(decode, f"`{id_col}` {kind}, decoded binary")
+    return columns.mapInArrow(releasing(decode), f"`{id_col}` {kind}, decoded binary")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .staging import staged
 from .word_hashes import mix, shingle_sets
+from .worker_memory import releasing
 
 SIGNATURE_SIZE = 120
 # Signature positions compared before each look at the posterior.
@@ -140,7 +141,7 @@ def _signatures(docs: DataFrame, width: int, rows: int) -> DataFrame:
                  pa.array(signatures, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
                 names=["id", "n_shingles", "set_key", "signature", "bands"])
 
-    return docs.mapInArrow(signed, "id long, n_shingles long, set_key binary, signature binary, bands array<long>")
+    return docs.mapInArrow(releasing(signed), "id long, n_shingles long, set_key binary, signature binary, bands array<long>")
 
 
 def _shingles(docs: DataFrame, width: int) -> DataFrame:
@@ -151,7 +152,7 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
             sets = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    return docs.mapInArrow(hashed, "id long, shingles binary")
+    return docs.mapInArrow(releasing(hashed), "id long, shingles binary")
 
 
 def _verified(pairs: DataFrame, verifier: PairVerifier) -> DataFrame:
@@ -170,7 +171,7 @@ def _verified(pairs: DataFrame, verifier: PairVerifier) -> DataFrame:
                                              names=["u", "v"])
 
     return pairs.select("u", "v", "u_signature", "v_signature", "u_shingles", "v_shingles") \
-        .mapInArrow(verify, "u long, v long")
+        .mapInArrow(releasing(verify), "u long, v long")
 
 
 def _linked_in_blocks(members: DataFrame, verifier: PairVerifier) -> DataFrame:
@@ -200,7 +201,7 @@ def _linked_in_blocks(members: DataFrame, verifier: PairVerifier) -> DataFrame:
             if found := list(compare(list(group))):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["u", "v"])
 
-    return members.mapInArrow(search, "u long, v long")
+    return members.mapInArrow(releasing(search), "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# Bytes hashed at once; a longer text is still hashed as a whole.
+# Bytes of text handed out at once; no text is cut.
 CHUNK_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -32,10 +32,10 @@ def _byte_values(lower: bool) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2**bits`` powers of the multiplier and of its inverse, modulo 2**64."""
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the multiplier and of its inverse for ``2 * CHUNK_BYTES`` places, modulo 2**64."""
     def table(base: int) -> np.ndarray:
-        steps = np.full(1 << bits, base, np.uint64)
+        steps = np.full(2 * CHUNK_BYTES, base, np.uint64)
         steps[0] = 1
         return np.cumprod(steps, dtype=np.uint64)
     return table(_MULTIPLIER), table(_INVERSE)
@@ -70,11 +70,38 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 
 
 def range_hashes(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, lower: bool) -> np.ndarray:
-    """A hash of each byte range ``raw[start:stop]``."""
-    power, inverse = _powers(max(CHUNK_BYTES.bit_length(), len(raw).bit_length()))
+    """A hash of each byte range ``raw[start:stop]``; both ends ascend.
+
+    A long text is hashed in parts of at most ``2 * CHUNK_BYTES``, so that the tables stay small.
+    """
+    sums = np.zeros(len(starts), np.uint64)
+    k = 0
+    while k < len(starts):
+        first = int(starts[k])
+        after = int(np.searchsorted(stops, first + 2 * CHUNK_BYTES, "right"))
+        if after > k:
+            part = slice(k, after)
+            sums[part] = _short_sums(raw[first:stops[after - 1]], starts[part] - first, stops[part] - first, lower)
+        else:
+            after = k + 1
+            sums[k] = _long_sum(raw[first:stops[k]], lower)
+        k = after
+    return mix(sums + (stops - starts).astype(np.uint64))
+
+
+def _short_sums(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, lower: bool) -> np.ndarray:
+    power, inverse = _powers()
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_byte_values(lower)[raw] * power[:len(raw)], out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
+    return (sums[stops] - sums[starts]) * inverse[np.minimum(starts, len(inverse) - 1)]
+
+
+def _long_sum(raw: np.ndarray, lower: bool) -> int:
+    total, ends = 0, np.array([0])
+    for start in range(0, len(raw), CHUNK_BYTES):
+        part = raw[start:start + CHUNK_BYTES]
+        total += int(_short_sums(part, ends, ends + len(part), lower)[0]) * pow(_MULTIPLIER, start, 1 << 64)
+    return total % (1 << 64)
 
 
 def word_ranges(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
