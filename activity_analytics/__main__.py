@@ -35,13 +35,13 @@ def run(args) -> None:
     spark = build_session(f"activity-analytics-{args.job}")
     if args.job == "dau-stream":
         from .streaming.dau_job import DauStreamJob
-        job = DauStreamJob(spark, args.target, args.tz, in_batch_dedup=not args.as_wired, topic=topic_of(args))
+        job = DauStreamJob(spark, args.target, args.tz, args.rule, topic_of(args))
         job.seed(spark.read.parquet(args.seen) if args.seen else None,
                  spark.read.parquet(args.detail) if args.detail else None)
         job.start(_records(spark, args), args.checkpoint, _stream_trigger(args)).awaitTermination()
     elif args.job == "compact-stream-detail":
         from .streaming.dau_job import DauStreamJob
-        DauStreamJob(spark, args.target, args.tz).compact_detail()
+        DauStreamJob(spark, args.target, args.tz, args.rule).compact_detail()
     elif args.job == "event-stream":
         from .streaming.event_job import EventStreamJob
         job = EventStreamJob(spark, args.target, args.tz, topic_of(args))
@@ -52,6 +52,16 @@ def run(args) -> None:
         job = CollectorStreamJob(spark, args.target, args.tz, args.publish_to)
         uploads = read_upload_stream(spark, args.source, args.max_files_per_trigger)
         job.start(uploads, args.checkpoint, _stream_trigger(args)).awaitTermination()
+    elif args.job == "uploads-to-daily-active":
+        from .sources.topic import read_upload_stream
+        from .streaming.upload_job import UploadJob
+        job = UploadJob(spark, args.target, args.tz, args.publish_to)
+        uploads = read_upload_stream(spark, args.source, args.max_files_per_trigger)
+        if args.available_now:
+            job.run_available(uploads, args.checkpoint, args.max_files_per_trigger)
+        else:
+            job.start(uploads, args.checkpoint, _stream_trigger(args), args.max_files_per_trigger)
+            spark.streams.awaitAnyTermination()
     elif args.job == "collect":
         from .plans.batch_jobs import CollectorOutputs, run_collector
         run_collector(spark.read.parquet(args.source), CollectorOutputs(args.target, args.publish_to), args.tz)
@@ -78,7 +88,8 @@ def run(args) -> None:
 def parser() -> argparse.ArgumentParser:
     """Command-line options shared by all jobs."""
     p = argparse.ArgumentParser(prog="python -m activity_analytics", description=__doc__)
-    p.add_argument("job", choices=["dau-stream", "compact-stream-detail", "event-stream", "collect-stream", "collect", "dau-batch",
+    p.add_argument("job", choices=["dau-stream", "compact-stream-detail", "event-stream", "collect-stream", "uploads-to-daily-active",
+                                   "collect", "dau-batch",
                                    "archive-backfill", "repair-detail", "compact-detail", "rebuild-seen"])
     p.add_argument("--source", help="input: Parquet folder or glob, or kafka:<bootstrap servers> for streams")
     p.add_argument("--topic", help=f"topic to read (default {EVENT_TOPIC} for event-stream, else {STARTUP_TOPIC})")
@@ -91,7 +102,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--seen", help="seen set folder (day-versioned store), or a Parquet table to seed from")
     p.add_argument("--quarantine", help="folder for records that could not be used")
     p.add_argument("--tz", default=COLLECTOR_TZ, help="time zone of the local calendar")
-    p.add_argument("--as-wired", action="store_true", help="daily-active stream without in-batch dedup")
+    p.add_argument("--rule", default="first_window", choices=["first_window", "first_window_all", "earliest"],
+                   help="launch that the daily-active stream keeps: the earliest of the first arrival window, all of "
+                        "that window, or the earliest however late it arrives")
     p.add_argument("--trigger", default="5 seconds", help="micro-batch interval")
     p.add_argument("--available-now", action="store_true", help="process the input present at start, then stop")
     p.add_argument("--max-files-per-trigger", type=int, help="cap on files per micro-batch for file sources")

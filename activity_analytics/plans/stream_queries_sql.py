@@ -68,3 +68,19 @@ SELECT DISTINCT log_date, mid FROM launches"""
 EVENT_LOG_STREAM_SQL = f"""WITH {BOUND_EVENTS_SQL}
 SELECT topic_partition, topic_offset, mid, uid, appid, area, os, type, evid, pgid, npgid, itemid, ts, log_date, log_hour
 FROM events"""
+
+SALE_DETAIL_SQL = """
+SELECT l_orderkey AS order_id, l_linenumber::INTEGER AS line_number, l_partkey AS item_id, o_custkey AS customer_id,
+       c_mktsegment AS segment, strftime(o_orderdate, '%Y-%m-%d') AS order_date, l_quantity::DOUBLE AS quantity,
+       (l_extendedprice * (1 - l_discount))::DOUBLE AS amount
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey LEFT JOIN customer ON o_custkey = c_custkey"""
+
+COUPON_ABUSE_ALERTS_SQL = f"""WITH {BOUND_EVENTS_SQL},
+coupons AS (SELECT DISTINCT log_date, mid, uid, ts FROM events WHERE evid = 'coupon' AND uid IS NOT NULL),
+windows AS (
+  SELECT a.log_date, a.mid, a.ts, count(DISTINCT b.uid) AS accounts
+  FROM (SELECT DISTINCT log_date, mid, ts FROM coupons) a
+  JOIN coupons b ON a.mid = b.mid AND b.ts > a.ts - 3600000 AND b.ts <= a.ts
+  GROUP BY ALL
+)
+SELECT log_date, mid, min(ts) AS alert_ts, max(accounts) AS accounts FROM windows WHERE accounts >= 3 GROUP BY ALL"""

@@ -11,7 +11,8 @@ DETAIL_SCHEMA = ("mid string, uid string, appid string, area string, os string,
 SEEN_SCHEMA = "log_date string, mid string"
 EMITTED_SCHEMA = ("mid string, uid string, appid string, area string, os string, ch string, type string, "
                   "vs string, ts bigint, log_date string, log_hour string, batch_start timestamp")
-BATCH_COUNT_SCHEMA = "batch_start timestamp, emitted bigint"
+COUPON_EVENT_SCHEMA = "mid string, uid string, ts bigint, log_date string"
+COUPON_ALERT_SCHEMA = "log_date string, mid string, alert_ts bigint, accounts bigint"
 REJECT_SCHEMA = "topic_partition int, topic_offset bigint, value string, reason string"
 EVENT_TABLE_SCHEMA = ("topic_partition int, topic_offset bigint, mid string, uid string, appid string, "
                       "area string, os string, type string, evid string, pgid int, npgid int, itemid int, "

@@ -11,6 +11,9 @@ DAU_DETAIL = "dau_detail"
 SEEN_DEVICES = "seen_devices"
 OPTION_WEIGHTS = "option_weights"
 EVENTS = "events"
+LINEITEM = "lineitem"
+ORDERS = "orders"
+CUSTOMER = "customer"
 
 
 def table_path(data_dir: str, name: str) -> str:

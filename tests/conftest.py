@@ -10,7 +10,8 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("topic_records", "uploads", "archive_lines", "dau_detail", "seen_devices", "option_weights", "events")
+TABLES = ("topic_records", "uploads", "archive_lines", "dau_detail", "seen_devices", "option_weights", "events",
+          "lineitem", "orders", "customer")
 
 
 def data_root() -> str:

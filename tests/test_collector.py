@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import urllib.parse
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+from activity_analytics.operators import collector
 from activity_analytics.plans import collector_queries as Q
 from activity_analytics.plans import stream_queries
+from activity_analytics.schemas import UPLOAD_SCHEMA
 from tests.collector_reference import classify
 from tests.conftest import assert_same_rows, data_dir
 
@@ -74,3 +78,13 @@ def test_archive_and_publish(spark):
     published = Q.publish_by_topic(spark, data_dir("sf0.01")).collect()
     assert_same_rows([(r.topic, _parsed(r.value)) for r in published],
                      [(e["topic"], json.dumps(e["stamped"], sort_keys=True)) for e in exp], "publish_by_topic")
+
+
+@pytest.mark.parametrize("number", ["1e400", "1234567890123456789012345678901234567890123", "0.1234567890123456789012345678901234567890",
+                                    "-1.5E-7", "12345678901234567", "1.50"])
+def test_stamping_keeps_every_number(spark, number):
+    # Made-up log; its texts look like numbers and its strings hold quotes.
+    log = f'{{"a":{number},"ts":"1","n":{{"x":[{number}, "{number}"]}},"t":"b \\" : {number},","e":"\\\\"}}'
+    rows = spark.createDataFrame([(1, "logString=" + urllib.parse.quote(log), 9, None)], UPLOAD_SCHEMA)
+    (row,) = collector.stamp_receive_time(rows).collect()
+    assert json.loads(row.log, parse_float=Decimal) == {**json.loads(log, parse_float=Decimal), "ts": 9}

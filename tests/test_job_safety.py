@@ -54,15 +54,21 @@ def test_batch_rebuild_quarantines_launches_without_a_date(spark, tmp_path):
         assert {r.reason for r in spark.read.parquet(f"{tmp_path}/bad").collect()} == {"no_date", "bad_json"}
 
 
-@pytest.mark.parametrize("dedup", [True, False])
-def test_window_split_over_two_micro_batches(spark, tmp_path, dedup):
-    job = DauStreamJob(spark, str(tmp_path), in_batch_dedup=dedup)
+@pytest.mark.parametrize("rule,kept", [
+    ("first_window", [("a", MS - 5), ("b", MS)]),
+    ("first_window_all", [("a", MS - 5), ("a", MS), ("a", MS + 1), ("b", MS)]),
+    ("earliest", [("a", MS - 9), ("b", MS)])])
+def test_window_split_over_micro_batches(spark, tmp_path, rule, kept):
+    job = DauStreamJob(spark, str(tmp_path), rule=rule)
+    # One window in three parts; the earliest launch comes last, and a still earlier one in a later window.
     job.process(records(spark, [(0, launch("a", MS)), (0, launch("x", MS * 1000))]), 0)
-    job.process(records(spark, [(1, launch("a", MS + 1)), (2, launch("b", MS)), (7, launch("a", MS + 7)),
-                                (7, launch("x", MS * 1000))], first=2), 1)
-    kept = sorted((r.mid, r.ts) for r in job.emitted().collect())
-    assert kept == [("a", MS), *([] if dedup else [("a", MS + 1)]), ("b", MS)]
-    assert sorted(r.emitted for r in job.batch_counts().collect()) == [0, len(kept)]
+    job.process(records(spark, [(1, launch("a", MS + 1)), (2, launch("b", MS))], first=2), 1)
+    assert job.emitted(settled=True).count() == 0
+    job.process(records(spark, [(3, launch("a", MS - 5)), (7, launch("a", MS - 9)), (7, launch("x", MS * 1000))], first=4), 2)
+    assert sorted((r.mid, r.ts) for r in job.emitted().collect()) == kept
+    if rule == "first_window":
+        assert sorted((r.mid, r.ts) for r in job.emitted(settled=True).collect()) == kept
+        assert sorted(r.emitted for r in job.batch_counts().collect()) == [0, len(kept)]
     assert [r.reason for r in job.rejects().collect()] == ["no_date"] * 2
 
 
