@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import EVENT_TOPIC, STARTUP_TOPIC
+from ..config import COLLECTOR_TZ, EVENT_TOPIC, STARTUP_TOPIC
 from ..functions import json_fields as J
 from ..functions.barrier import where_computed
-from ..functions.localtime import local_hour
+from ..functions.localtime import local_date, local_hour
 
 
 def misrouted_records(records: DataFrame) -> DataFrame:
@@ -84,3 +84,21 @@ def stream_batch_divergence(dated: DataFrame, tz: str, batch_col: str = "batch_s
     return diverged.select("log_date", "mid", F.col("_first.t").alias("stream_ts"), "batch_ts",
                            local_hour(F.col("_first.t"), tz).alias("stream_hour"),
                            local_hour(F.col("batch_ts"), tz).alias("batch_hour"))
+
+
+def log_schema_drift(records: DataFrame, tz: str = COLLECTOR_TZ) -> DataFrame:
+    """Fields of the logs per arrival date and topic: ``log_date, topic, field, json_type, records, is_new``.
+
+    Every top-level member of a JSON object counts, known to the other jobs or not. ``is_new``
+    marks a field and type that the topic had on no earlier date.
+    """
+    members = J.json_object(F.col("value")).try_cast("map<string,variant>")
+    each = records.select(local_date(F.unix_millis("append_time"), tz).alias("log_date"), "topic",
+                          F.explode(members).alias("field", "value"))
+    kind = J.kind(F.col("value"))
+    json_type = (F.when(J.is_text_kind(kind) & (kind != "STRING"), "number").when(kind.startswith("OBJECT"), "object")
+                 .when(kind.startswith("ARRAY"), "array").when(kind.isin("STRING", "BOOLEAN"), F.lower(kind)).otherwise("null"))
+    counted = (each.select("log_date", "topic", "field", json_type.alias("json_type"))
+               .groupBy("log_date", "topic", "field", "json_type").agg(F.count("*").alias("records")))
+    first = F.min("log_date").over(Window.partitionBy("topic", "field", "json_type"))
+    return counted.withColumn("is_new", F.col("log_date") == first)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from activity_analytics.plans import (collector_queries, collector_queries_sql, detail_metrics, detail_metrics_sql,
-                                      device_queries, device_queries_sql, stream_queries, stream_queries_sql, table_jobs,
-                                      table_jobs_sql, topic_metrics, topic_metrics_sql)
+                                      device_queries, device_queries_sql, stored_sets, stored_sets_sql, stream_queries,
+                                      stream_queries_sql, table_jobs, table_jobs_sql, topic_metrics, topic_metrics_sql)
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 PAIRS = [(topic_metrics, topic_metrics_sql), (detail_metrics, detail_metrics_sql), (table_jobs, table_jobs_sql),
-         (collector_queries, collector_queries_sql), (device_queries, device_queries_sql)]
+         (collector_queries, collector_queries_sql), (device_queries, device_queries_sql),
+         (stored_sets, stored_sets_sql)]
 STREAM_PAIRS = [(stream_queries, stream_queries_sql)]
 
 
