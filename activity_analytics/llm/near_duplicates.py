@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
-from .staging import staged
+from ..operators.components import connected_components
+from ..sources.staging import staged
 from .word_hashes import mix, shingle_sets
 from .worker_memory import releasing
 
