@@ -16,7 +16,7 @@ from activity_analytics.llm.quality_rules import keep_good_documents
 from activity_analytics.llm.queries import ranks_path, read_documents
 from activity_analytics.llm.secret_scan import redact_secrets
 from activity_analytics.llm.source_mixing import mix_sources
-from activity_analytics.llm.staging import staged
+from activity_analytics.sources.staging import staged
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
