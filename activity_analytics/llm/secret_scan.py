@@ -6,8 +6,8 @@ value), ``access`` (an access key id) and ``hex`` (a long hexadecimal string).
 A text is the first layer of a worklist. Each layer is scanned, and everything in
 it that decodes becomes a further layer: percent escapes, ``\\u``/``\\x``/``&#`` character
 escapes, base64, and gzip, zlib, bzip2, xz or Zstandard data inside base64. This goes
-on until no layer yields another one; a layer equal to one it was unwrapped from is
-not unwrapped again. Matches in a layer are mapped back to the code points of the
+on until no layer yields another one; a layer equal to one it was unwrapped from, or met before
+on another way from the same place, is not unwrapped again. Matches in a layer are mapped back to the code points of the
 text that encode them.
 """
 
@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Span = tuple[str, int, int]
-ToText = Callable[[int, int], tuple[int, int]]
+# Maps a span of a layer to the layer around it.
+Outward = Callable[[int, int], tuple[int, int]]
 
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -41,10 +42,11 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 # Every hexadecimal match lies inside one of these rarer runs, which are also what base64 is written in.
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 
-# One escaped ASCII character, or a run of escaped bytes of longer characters.
-_PERCENT = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
+# One escaped ASCII character, or a run of escaped bytes of longer characters. A percent
+# sign that was escaped again and again is unwrapped in one step, and so are a backslash and an ampersand below.
+_PERCENT = re.compile(r"%(?:25)+|%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 # A surrogate pair counts as one escape.
-_UNICODE = re.compile(r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U000?[0-9A-Fa-f]{5,6}"
+_UNICODE = re.compile(r"\\(?:u005[Cc])+|\\(?:x5[Cc])+|&(?:#38;)+|&(?:#[xX]26;)+|\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U000?[0-9A-Fa-f]{5,6}"
                       r"|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 # The shortest secret in base64 takes this many characters.
 _BASE64_LENGTH = 20
@@ -84,6 +86,8 @@ def scan_layer(text: str) -> Iterator[Span]:
 
 
 def _percent_character(escape: str) -> str | None:
+    if escape.startswith("%25"):
+        return "%"
     try:
         return bytes.fromhex(escape.replace("%", "")).decode()
     except UnicodeDecodeError:
@@ -92,7 +96,9 @@ def _percent_character(escape: str) -> str | None:
 
 def _unicode_character(escape: str) -> str | None:
     if escape[0] == "&":
-        return html.unescape(escape)
+        return html.unescape(escape[:escape.index(";") + 1])
+    if escape[:6].lower() == "\\u005c" or escape[:4].lower() == "\\x5c":
+        return "\\"
     codes = [int(code, 16) for code in re.findall(r"\\[uUx]([0-9A-Fa-f]+)", escape)]
     if max(codes) > 0x10FFFF:
         return None
@@ -102,8 +108,7 @@ def _unicode_character(escape: str) -> str | None:
         return None
 
 
-def _unescaped(text: str, pattern: re.Pattern, character: Callable[[str], str | None],
-               to_text: ToText) -> tuple[str, ToText] | None:
+def _unescaped(text: str, pattern: re.Pattern, character: Callable[[str], str | None]) -> tuple[str, Outward] | None:
     """``text`` with every escape replaced, and how its spans map back; None if nothing was replaced."""
     parts: list[str] = []
     begins, sources = [0], [0]  # where each literal or replaced piece begins, here and in ``text``
@@ -127,7 +132,7 @@ def _unescaped(text: str, pattern: re.Pattern, character: Callable[[str], str |
         # Odd pieces are replaced escapes, of which a span covers the whole.
         a = sources[first] if first % 2 else sources[first] + start - begins[first]
         b = sources[last + 1] if last % 2 else sources[last] + end - begins[last]
-        return to_text(a, b)
+        return a, b
 
     return "".join(parts), outer
 
@@ -266,7 +271,7 @@ def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
                 yield lines
 
 
-def _base64_layers(text: str, to_text: ToText) -> Iterator[tuple[str, ToText]]:
+def _base64_layers(text: str) -> Iterator[tuple[str, Outward]]:
     """What is written in base64: in each run by itself, and in lines that are one run when joined.
 
     Where the encoded data begins is unknown, as a path or a name may stand right before
@@ -279,7 +284,7 @@ def _base64_layers(text: str, to_text: ToText) -> Iterator[tuple[str, ToText]]:
 
         def outer(start: int, end: int, lines=lines, begins=begins) -> tuple[int, int]:
             first, last = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
-            return to_text(lines[first][0] + start - begins[first], lines[last][0] + end - begins[last])
+            return lines[first][0] + start - begins[first], lines[last][0] + end - begins[last]
 
         for shift in range(4):
             for m in _PRINTABLE.finditer(_base64_bytes(run[shift:])):
@@ -290,15 +295,23 @@ def _base64_layers(text: str, to_text: ToText) -> Iterator[tuple[str, ToText]]:
                 yield inside, lambda start, end, outer=outer, at=m.start(), size=len(run): outer(at, size)
 
 
-def _layers(text: str, to_text: ToText) -> Iterator[tuple[str, ToText]]:
+def _layers(text: str) -> Iterator[tuple[str, Outward]]:
     """Everything in ``text`` that decodes, and how its spans map back."""
-    yield from _base64_layers(text, to_text)
-    if "%" in text and (plain := _unescaped(text, _PERCENT, _percent_character, to_text)):
+    yield from _base64_layers(text)
+    if "%" in text and (plain := _unescaped(text, _PERCENT, _percent_character)):
         yield plain
-    if ("\\" in text or "&#" in text) and (plain := _unescaped(text, _UNICODE, _unicode_character, to_text)):
+    if ("\\" in text or "&#" in text) and (plain := _unescaped(text, _UNICODE, _unicode_character)):
         yield plain
 
 
+def _in_text(route: tuple | None, start: int, end: int) -> tuple[int, int]:
+    """A layer's span in the whole text; ``route`` holds the mapping to the layer around it, and that layer's route."""
+    while route:
+        outward, route = route
+        start, end = outward(start, end)
+    return start, end
+
+
 def _outermost(spans: set[Span]) -> Iterator[Span]:
     """``spans`` without those inside another of their kind: the same secret, read from another start."""
     reach: dict[str, int] = {}
@@ -314,15 +327,22 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     plain = sorted(scan_layer(text), key=order)
     decoded: set[Span] = set()
     # Layers are unwrapped one at a time, so that only those around the current one are held.
-    worklist = [(_layers(text, lambda start, end: (start, end)), frozenset([text]))]
+    worklist = [(_layers(text), None, hash(text))]
+    around, met = {hash(text)}, set()
     while worklist:
-        layers, outside = worklist[-1]
-        layer, to_text = next(layers, (None, None))
-        if layer is None:
+        layers, route, key = worklist[-1]
+        layer, outward = next(layers, ("", None))
+        if outward is None:
             worklist.pop()
-        elif layer not in outside:
-            decoded.update((kind, *to_text(start, end)) for kind, start, end in scan_layer(layer))
-            worklist.append((_layers(layer, to_text), outside | {layer}))
+            around.discard(key)
+            continue
+        inner, key = (outward, route), hash(layer)
+        place = (key, *_in_text(inner, 0, len(layer)))
+        if layer and key not in around and place not in met:
+            met.add(place)
+            decoded.update((kind, *_in_text(inner, start, end)) for kind, start, end in scan_layer(layer))
+            around.add(key)
+            worklist.append((_layers(layer), inner, key))
     return plain, sorted({*plain, *_outermost(decoded)}, key=order)
 
 
