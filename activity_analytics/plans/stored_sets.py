@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit, rings
-from ..operators.launches import dated_launches
+from ..operators.history import STATE_FIELDS
+from ..operators.launches import dated_launches, parse_startup_logs
 from ..session import new_work_dir
 from ..sources.device_sets import ActiveDeviceSets, AreaSketches
+from ..sources.history_store import DeviceHistory
 from ..sources.tables import DAU_DETAIL, SEEN_DEVICES, TOPIC_RECORDS, read_table
 from . import hourly_corrections as hourly
 from .batch_jobs import detail_store
@@ -45,3 +47,11 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of devices that share user accounts."""
     return rings.linked_devices(rings.device_accounts(read_table(spark, data_dir, TOPIC_RECORDS)))
+
+
+def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of equal user, region, system, channel and version per device: the detail table's, then the topic's launches added."""
+    history = DeviceHistory(spark, new_work_dir(spark, "device_history"))
+    history.add(read_table(spark, data_dir, DAU_DETAIL))
+    history.add(parse_startup_logs(read_table(spark, data_dir, TOPIC_RECORDS), keep=(), fields=STATE_FIELDS))
+    return history.read()

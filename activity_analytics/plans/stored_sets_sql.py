@@ -67,3 +67,15 @@ ring(mid, ring_id) USING KEY (mid) AS (
 ),
 sizes AS (SELECT ring_id, count(DISTINCT mid) AS devices, count(DISTINCT uid) AS accounts FROM ring JOIN pairs USING (mid) GROUP BY ring_id)
 SELECT mid, ring_id, devices, accounts FROM ring JOIN sizes USING (ring_id)"""
+
+DEVICE_HISTORY_SQL = f"""WITH {BOUND_LAUNCHES_SQL},
+single AS (
+  SELECT * FROM (SELECT mid, ts, uid, area, os, ch, vs FROM launches UNION ALL SELECT mid, ts, uid, area, os, ch, vs FROM dau_detail)
+  QUALIFY row_number() OVER (PARTITION BY mid, ts ORDER BY uid NULLS LAST, area NULLS LAST, os NULLS LAST, ch NULLS LAST, vs NULLS LAST) = 1
+),
+starts AS (
+  SELECT * FROM single
+  QUALIFY lag((uid, area, os, ch, vs)) OVER (PARTITION BY mid ORDER BY ts) IS DISTINCT FROM (uid, area, os, ch, vs)
+    OR row_number() OVER (PARTITION BY mid ORDER BY ts) = 1
+)
+SELECT mid, ts AS valid_from, lead(ts) OVER (PARTITION BY mid ORDER BY ts) AS valid_to, uid, area, os, ch, vs FROM starts"""

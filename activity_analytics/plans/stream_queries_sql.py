@@ -84,3 +84,10 @@ windows AS (
   GROUP BY ALL
 )
 SELECT log_date, mid, min(ts) AS alert_ts, max(accounts) AS accounts FROM windows WHERE accounts >= 3 GROUP BY ALL"""
+
+ORDER_TOTALS_STREAM_SQL = """WITH firsts AS (
+  SELECT o_custkey, min(o_orderdate::DATE) AS first FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL GROUP BY ALL
+)
+SELECT strftime(o_orderdate::DATE, '%Y-%m-%d') AS order_date, count(*) AS orders, sum(o_totalprice::DECIMAL(38, 6))::DOUBLE AS amount,
+       count(DISTINCT o_custkey) AS customers, count(DISTINCT o_custkey) FILTER (WHERE f.first = o_orderdate::DATE) AS new_customers
+FROM orders LEFT JOIN firsts f USING (o_custkey) WHERE o_orderdate IS NOT NULL GROUP BY o_orderdate::DATE"""

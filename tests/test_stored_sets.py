@@ -13,6 +13,7 @@ from activity_analytics.plans import hourly_corrections as hourly
 from activity_analytics.plans import stored_sets, stored_sets_sql
 from activity_analytics.plans.batch_jobs import detail_store
 from activity_analytics.sources.device_sets import ActiveDeviceSets, AreaSketches
+from activity_analytics.sources.history_store import DeviceHistory
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 
@@ -74,3 +75,29 @@ def test_rings_reach_over_many_devices(spark):
     shared = [(f"s{k}", "everyone") for k in range(50)]
     found = {r["mid"]: tuple(r)[1:] for r in linked_devices(spark.createDataFrame([*chain, *shared, ("x", "1")], "mid string, uid string")).collect()}
     assert {found[m] for m, _ in chain} == {("m000", 40, 41)} and {found[m] for m, _ in shared} == {("s0", 50, 1)} and found["x"] == ("x", 1, 1)
+
+
+def periods_by_hand(launches: list[tuple]) -> list[tuple]:
+    single = {}
+    for mid, ts, *state in launches:
+        order = [(f is None, f or "") for f in state]
+        single[mid, ts] = min(single.get((mid, ts), (order, state)), (order, state), key=lambda x: x[0])
+    starts = []
+    for (mid, ts), (_, state) in sorted(single.items()):
+        if not starts or starts[-1][0] != mid or last != state:
+            starts.append((mid, ts, *state))
+        last = state
+    ends = [b[1] if a[0] == b[0] else None for a, b in zip(starts, [*starts[1:], (None, None)])]
+    return [(mid, ts, end, *state) for (mid, ts, *state), end in zip(starts, ends)]
+
+
+def test_history_takes_late_launches(spark, tmp_path):
+    rng = random.Random(4)
+    fields = lambda: [rng.choice(["a", "b", None]), "north", "ios", rng.choice(["x", "x", "x", "y"]), None]
+    launches = [(f"m{min(k % 9, 3)}", rng.randrange(-5, 300) * 1_000_000, *fields()) for k in range(500)]
+    launches += [("m1", 9_000_000_000_000_000, *fields()), ("m1", 8_000_000_000_000_000, *fields())]  # made up: sent in microseconds
+    schema = "mid string, ts bigint, uid string, area string, os string, ch string, vs string"
+    history = DeviceHistory(spark, str(tmp_path))
+    for part in (launches[100:350], launches[:120], launches[350:], launches[7:90], [(None, 1, *fields()), ("m1", None, *fields())]):
+        history.add(spark.createDataFrame(part, schema))
+    assert_same_rows([tuple(r) for r in history.read().collect()], periods_by_hand(launches), "periods")

@@ -9,11 +9,13 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from activity_analytics.operators.coupons import coupon_alerts
 from activity_analytics.plans import stream_queries_sql
 from activity_analytics.sources.topic import read_record_stream, read_upload_stream
 from activity_analytics.streaming.coupon_job import CouponAlertJob
+from activity_analytics.streaming.order_job import OrderTotalsJob
 from activity_analytics.streaming.sale_job import SaleDetailJob
 from activity_analytics.streaming.upload_job import UploadJob
 from tests.collector_reference import classify
@@ -129,3 +131,32 @@ def test_coupon_alerts_do_not_depend_on_arrival(spark, tmp_path):
         assert_same_rows([tuple(r) for r in job.alerts().collect()], alerts_by_hand(events[:(k + 1) * 110]), f"after batch {k}")
     job.process(batch, 3)
     assert_same_rows([tuple(r) for r in job.alerts().collect()], alerts_by_hand(events), "after a repeated batch")
+
+
+def test_late_orders_correct_the_stored_totals(spark, tmp_path):
+    orders = pq.read_table(f"{data_dir('odd')}/orders.parquet").slice(0, 3000)
+    order = list(range(orders.num_rows))
+    random.Random(6).shuffle(order)
+    folder, target, checkpoint = (str(tmp_path / n) for n in ("orders", "target", "checkpoint"))
+    job = OrderTotalsJob(spark, target)
+
+    def run(process) -> None:
+        stream = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        job.process = process
+        job.start(stream, checkpoint, AVAILABLE_NOW).awaitTermination()
+
+    def stopped(changes, batch_id) -> None:
+        written(changes, batch_id)
+        raise OSError("injected failure")
+
+    written = job.process
+    for k in range(3):
+        write_part(orders.take(order[k * 1000:(k + 1) * 1000]), folder, k)
+        if k == 1:
+            with pytest.raises(StreamingQueryException):
+                run(stopped)
+        run(written)
+    write_part(orders, tmp_path / "all", 0)
+    os.rename(tmp_path / "all" / "part-000.parquet", tmp_path / "all" / "orders.parquet")
+    assert_same_rows([tuple(r) for r in job.daily_totals().collect()],
+                     duckdb_rows(stream_queries_sql.ORDER_TOTALS_STREAM_SQL, str(tmp_path / "all")), "totals")
