@@ -1,12 +1,13 @@
 """Quality rules for web text, judged per document and per host.
 
 A document fails outright when it is too short or repeats itself too much. A
-document full of symbols is suspicious, but may be a one-off on a good host (a page
-of code, a table), so its host decides: the share of failing documents of each host
-is shrunk towards the share of all hosts by a beta prior fitted to the hosts
-themselves, so that a host with few documents is not judged by chance.
+document with many symbols is suspicious, but may be a page of code or a table on a good
+host, so its host decides: the share of failing documents of each host is shrunk
+towards the share of all hosts by a beta prior fitted to the hosts themselves, so
+that a host with few documents is not judged by chance.
 
-* On a host whose shrunk failure share reaches ``SUSPECT_HOST``, suspicious documents go.
+* A host may use ``MOST_SYMBOLS_PER_100_WORDS``. One that fails less often than hosts do on
+  average may use more by the same factor, up to ``MOST_LENIENCE`` times as many.
 * On a host whose shrunk failure share reaches ``BAD_HOST``, all documents go.
 """
 
@@ -23,7 +24,7 @@ WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 MOST_SYMBOLS_PER_100_WORDS = 10
-SUSPECT_HOST = 0.01
+MOST_LENIENCE = 4.0
 BAD_HOST = 0.9
 
 
@@ -100,8 +101,10 @@ def _judged(counted: DataFrame, host_col: str) -> DataFrame:
     rates = rates.select(F.col(host_col).alias("_host"), F.col("failure_rate").alias("_failure_rate"))
     judged = counted.join(rates, F.col(host_col) == F.col("_host"), "left").drop("_host") \
         .withColumn("_failure_rate", F.coalesce("_failure_rate", F.lit(mean)))
-    rejected = (F.col("_rules.base_failed") | (F.col("_failure_rate") >= BAD_HOST)
-                | (F.col("_rules.suspicious") & (F.col("_failure_rate") >= SUSPECT_HOST)))
+    lenience = F.when(F.col("_failure_rate") >= mean, 1.0).otherwise(
+        F.least(F.lit(MOST_LENIENCE), F.try_divide(F.lit(mean), F.col("_failure_rate"))))
+    too_many = 100 * F.col("_rules.n_symbols") > MOST_SYMBOLS_PER_100_WORDS * lenience * F.col("_rules.n_words")
+    rejected = F.col("_rules.base_failed") | (F.col("_failure_rate") >= BAD_HOST) | too_many
     return judged.withColumn("_kept", ~rejected)
 
 
@@ -121,9 +124,11 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns.
+    """The rows of ``docs`` that pass, with their own columns, whatever these are called.
 
     The documents are written once with their counts, so each text is analysed once
     although the hosts' verdicts need all documents first.
     """
-    return _judged(staged(with_text_counts(docs, text_col), "rule-counts"), host_col).where("_kept").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text"), F.col(host_col).alias("_source"))
+    counted = staged(with_text_counts(rows, "_text").drop("_text"), "rule-counts")
+    return _judged(counted, "_source").where("_kept").select("_row.*")

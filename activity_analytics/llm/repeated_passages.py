@@ -31,11 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..sources.staging import staged
 from .word_hashes import mix, range_hashes, text_buffers, text_chunks
 
 ANCHOR = 32
-# Low bits of a minimizer's sort key that hold its place, so that ties go to the leftmost.
-PLACE_BITS = 28
+# Low bits of a minimizer's sort key that hold its place, so that ties go to the leftmost; a text has less than 2**31 bytes.
+PLACE_BITS = 31
 
 Repeat = tuple[list[int], int, int]
 
@@ -199,16 +200,29 @@ def repeated_ranges(texts: DataFrame, repeated: DataFrame, length: int) -> DataF
     return suffixes.repartition("hash").sortWithinPartitions("hash").mapInArrow(compare, "id long, start int, end int")
 
 
+def _numbered(texts: DataFrame) -> DataFrame:
+    """``texts(given, text)`` with a distinct ``id`` per row that ascends with ``given``.
+
+    Distinct ids are used as they are. Otherwise the rows are stored in order and numbered; those with equal ids
+    get an arbitrary but fixed order, and may lie in several partitions.
+    """
+    if texts.groupBy("given").count().where("count > 1").isEmpty():
+        return texts.withColumn("id", F.col("given"))
+    ordered = texts.withColumn("tie", F.rand(0)).sort("given", "tie").drop("tie")
+    return staged(ordered.withColumn("id", F.monotonically_increasing_id()), "numbered-texts")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
     """``<id_col>, n_bytes, n_removed, n_spans, kept_sha256, kept_bytes`` per row.
 
     Every byte goes that lies in a string of ``length`` bytes which also starts earlier.
     Texts are compared as UTF-8 bytes, so what is left may begin within a character.
-    Null and empty texts keep nothing. Ids must be distinct; a missing one counts as -1.
+    Null and empty texts keep nothing. A missing id counts as -1. Of rows with the same id, any one may count as the first.
     """
     # Never null, so that both joins below read the same shuffled texts.
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(-1).cast("long"))
-    texts = docs.select(number.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = _numbered(docs.select(number.alias("given"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+    texts = rows.select("id", "text")
     repeated = repeated_anchors(texts, length)
     ranges = repeated_ranges(texts, repeated, length).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
@@ -236,6 +250,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    return texts.join(repeated.hint("merge"), "id", "left").join(ranges.hint("merge"), "id", "left") \
-        .select("id", "text", "copied", "ranges") \
+    return rows.join(repeated.hint("merge"), "id", "left").join(ranges.hint("merge"), "id", "left") \
+        .select("given", "text", "copied", "ranges") \
         .mapInArrow(cut, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")

@@ -117,11 +117,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Passes count from 0; within a pass, blocks are read in the order of ``_block``,
     which differs from pass to pass. Rows without a source form a source of their own.
     Sources without any words are read once. Rows that repeat an id are read equally often.
+    Columns of ``docs`` called ``_pass`` or ``_block`` are replaced; any other name is free.
     """
-    plan = plan_mix(docs, id_col, text_col, source_col, most_repeated, entropy, seed) \
-        .select(F.col("source").alias("_source"), "full", "last")
-    place = _place(id_col, seed)
-    copies = F.col("full") + F.when(place <= F.col("last"), 1).otherwise(0)
-    planned = docs.join(plan, F.col(source_col).eqNullSafe(F.col("_source")))
-    return planned.withColumn("_pass", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))) \
-        .withColumn("_block", F.xxhash64("_pass", _block(place))).select(*docs.columns, "_pass", "_block")
+    given = [c for c in docs.columns if c.lower() not in ("_pass", "_block")]
+    plan = plan_mix(docs, id_col, text_col, source_col, most_repeated, entropy, seed).select(F.struct("source", "full", "last").alias("plan"))
+    rows = docs.select(F.struct(*given).alias("row"), F.col(source_col).alias("source"), _place(id_col, seed).alias("place"))
+    copies = F.col("plan.full") + F.when(F.col("place") <= F.col("plan.last"), 1).otherwise(0)
+    planned = rows.join(plan, F.col("source").eqNullSafe(F.col("plan.source")))
+    return planned.select("row", "place", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)).alias("pass")) \
+        .select("row.*", F.col("pass").alias("_pass"), F.xxhash64("pass", _block(F.col("place"))).alias("_block"))

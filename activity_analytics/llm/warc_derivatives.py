@@ -2,7 +2,8 @@
 
 Each response gives two records, as the WARC 1.1 standard defines them: a ``metadata``
 record with the response's own headers, and a ``conversion`` record with the readable
-text of its HTML. Both refer to the response by its record id and keep its target
+text of its HTML. The text is taken from the page as it was before it was
+chunked or compressed for the transfer. Both records refer to the response by its record id and keep its target
 URI, date and payload digest; the conversion also names the metadata record it was
 made with. Record ids are derived from the response's id, so that a rerun gives the
 same records.
@@ -15,13 +16,17 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
-# What a reader never sees, with its content.
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+# Where something begins that a reader never sees, and where each kind of it ends.
+_HIDDEN = re.compile(r"<(!--|(?:script|style|noscript|template|head)\b)", re.IGNORECASE)
+_HIDDEN_ENDS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "noscript", "template", "head")} \
+    | {"!--": re.compile("-->")}
 # The rest of a tag; a ">" inside a quoted attribute does not end it.
 _TAG_REST = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # Tags that begin or end a line of text.
@@ -29,13 +34,31 @@ _BLOCK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section"
     r"|table|tr|ul)(?![\w-])" + _TAG_REST, re.IGNORECASE)
 _TAG = re.compile(r"<[/!?]?[a-zA-Z]" + _TAG_REST)
+# The line before each chunk of a body.
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+# Compressed bytes read at once.
+_PART = 1 << 16
 
 Headers = list[tuple[str, str]]
 
 
+def _without_hidden(page: str) -> str:
+    """``page`` without comments, scripts and the like; what is never closed stays, but for its tag."""
+    parts, done, at, unclosed = [], 0, 0, set()
+    while begin := _HIDDEN.search(page, at):
+        name, at = begin[1].lower(), begin.end()
+        end = None if name in unclosed else _HIDDEN_ENDS[name].search(page, at)
+        if end is None:
+            unclosed.add(name)  # nor is any later one closed
+            continue
+        parts.append(page[done:begin.start()])
+        done = at = end.end()
+    return "".join(parts) + page[done:]
+
+
 def readable_text(page: str) -> str:
     """The text of a page as a reader sees it: no markup, scripts or styles, one line per block."""
-    flat = re.sub(r"\s+", " ", _HIDDEN.sub("", page))
+    flat = re.sub(r"\s+", " ", _without_hidden(page))
     text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", flat)))
     return "\n".join(line for line in map(str.strip, text.split("\n")) if line)
 
@@ -63,6 +86,49 @@ def header_block(headers: Headers) -> str:
     return "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in headers) + "\r\n"
 
 
+def _joined_chunks(data: bytes) -> bytes:
+    """The content of a body sent in chunks; a body that was stored without its chunk sizes comes as it is."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(data, at):
+        length = int(size[1], 16)
+        if length == 0:
+            return b"".join(parts)
+        parts.append(data[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) or data
+
+
+def _inflated(data: bytes, coding: str) -> bytes:
+    """``data`` without its compression, as far as it can be read; data that is not compressed comes as it is."""
+    if coding == "zstd":
+        unpacker = zstandard.ZstdDecompressor().decompressobj()
+    elif coding == "deflate" and (len(data) < 2 or int.from_bytes(data[:2]) % 31):
+        unpacker = zlib.decompressobj(-zlib.MAX_WBITS)  # some servers leave out the header
+    else:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    parts = []
+    try:
+        for at in range(0, len(data), _PART):
+            parts.append(unpacker.decompress(data[at:at + _PART]))
+            if unpacker.unused_data:
+                break
+    except (zlib.error, zstandard.ZstdError):
+        pass
+    return b"".join(parts) or data
+
+
+def page_bytes(http_headers: Headers, payload: bytes) -> bytes:
+    """The page that ``payload`` transfers, without chunks and gzip, deflate or Zstandard compression."""
+    codings = {wanted: [c.strip().lower() for name, value in http_headers if name.lower() == wanted for c in value.split(",")]
+               for wanted in ("transfer-encoding", "content-encoding")}
+    if "chunked" in codings["transfer-encoding"]:
+        payload = _joined_chunks(payload)
+    for coding in reversed(codings["content-encoding"] + codings["transfer-encoding"]):
+        if coding.removeprefix("x-") in ("gzip", "deflate", "zstd"):
+            payload = _inflated(payload, coding.removeprefix("x-"))
+    return payload
+
+
 def derive(record: bytes) -> list[tuple[str, Headers, str]]:
     """``(type, headers, block)`` of the records derived from one response; none for other records."""
     head, block = split_headers(record)
@@ -75,10 +141,11 @@ def derive(record: bytes) -> list[tuple[str, Headers, str]]:
     http_headers = parse_headers(http)
     content_type = next((v for name, v in http_headers if name.lower() == "content-type"), "text/html")
     charset = re.search(r"charset=[\"']?([\w.:-]+)", content_type)
+    page = page_bytes(http_headers, payload)
     try:
-        text = payload.decode(charset[1] if charset else "utf-8", "replace")
+        text = page.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        text = payload.decode("utf-8", "replace")
+        text = page.decode("utf-8", "replace")
 
     source = warc["warc-record-id"]
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
