@@ -201,14 +201,11 @@ def repeated_ranges(texts: DataFrame, repeated: DataFrame, length: int) -> DataF
 
 
 def _numbered(texts: DataFrame) -> DataFrame:
-    """``texts(given, text)`` with a distinct ``id`` per row that ascends with ``given``.
+    """``texts(id, text)``, stored with ``id`` as ``given`` and a distinct ``id`` that ascends with it.
 
-    Distinct ids are used as they are. Otherwise the rows are stored in order and numbered; those with equal ids
-    get an arbitrary but fixed order, and may lie in several partitions.
+    Rows with equal ids get an arbitrary but fixed order, and may lie in several partitions.
     """
-    if texts.groupBy("given").count().where("count > 1").isEmpty():
-        return texts.withColumn("id", F.col("given"))
-    ordered = texts.withColumn("tie", F.rand(0)).sort("given", "tie").drop("tie")
+    ordered = texts.withColumnRenamed("id", "given").withColumn("tie", F.rand(0)).sort("given", "tie").drop("tie")
     return staged(ordered.withColumn("id", F.monotonically_increasing_id()), "numbered-texts")
 
 
@@ -219,10 +216,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Texts are compared as UTF-8 bytes, so what is left may begin within a character.
     Null and empty texts keep nothing. A missing id counts as -1. Of rows with the same id, any one may count as the first.
     """
-    # Never null, so that both joins below read the same shuffled texts.
+    # Never null, so that both joins of the texts read the same shuffled rows.
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(-1).cast("long"))
-    rows = _numbered(docs.select(number.alias("given"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
-    texts = rows.select("id", "text")
+    texts = docs.select(number.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    if texts.groupBy("id").count().where("count > 1").isEmpty():
+        return _without_repeats(texts, length).withColumnRenamed("id", id_col)
+    numbered = _numbered(texts)
+    found = _without_repeats(numbered.select("id", "text"), length).join(numbered.select("id", "given"), "id")
+    return found.drop("id").select(F.col("given").alias(id_col), *[c for c in found.columns if c not in ("id", "given")])
+
+
+def _without_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """The result of :func:`remove_repeats` for ``texts(id, text)`` with distinct ids."""
     repeated = repeated_anchors(texts, length)
     ranges = repeated_ranges(texts, repeated, length).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
@@ -248,8 +253,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
 
-    names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"]
+    names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    return rows.join(repeated.hint("merge"), "id", "left").join(ranges.hint("merge"), "id", "left") \
-        .select("given", "text", "copied", "ranges") \
-        .mapInArrow(cut, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
+    return texts.join(repeated.hint("merge"), "id", "left").join(ranges.hint("merge"), "id", "left") \
+        .select("id", "text", "copied", "ranges") \
+        .mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
