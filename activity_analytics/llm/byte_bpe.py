@@ -2,9 +2,14 @@
 
 Texts are split into words by the vocabulary's split pattern. Within each Spark task
 every new distinct word is encoded once, by a recursive DuckDB query: the word's token
-positions join the merge table, the leftmost pair of lowest rank is contracted, and
+positions join the merge table, the pair of lowest rank is contracted from left to right, and
 the query recurs on the words that changed until none does. Token ids are decoded by
 an ordered aggregation of the vocabulary's byte strings.
+
+A round contracts every occurrence of its pair, so a word of many thousand letters takes as many
+rounds as it has different pairs. This equals one contraction at a time if merging the bytes
+of any token of the vocabulary gives that token, as it does for trained vocabularies: no
+contraction can then bring about a pair of lower rank.
 """
 
 from __future__ import annotations
@@ -31,6 +36,9 @@ QUERY_WORDS = 20_000
 # Rows per output batch; token arrays are larger than their texts.
 OUTPUT_ROWS = 1000
 
+# A token stands in the encoding query as one character, this far above its id: the private-use planes.
+TOKEN_CHARACTERS = 0xF0000
+
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # Characters with the Unicode property White_Space.
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -39,12 +47,12 @@ ENCODE_SQL = """
 WITH RECURSIVE encoded(word, tokens) USING KEY (word) AS (
     SELECT word, tokens FROM words
     UNION
-    SELECT e.word, list_concat(e.tokens[:b.place - 1], [b.rank], e.tokens[b.place + 2:])
+    SELECT e.word, replace(e.tokens, b.pair, b.merged)
     FROM encoded e JOIN (
-        SELECT word, min(rank) AS rank, arg_min(place, rank * 4294967296 + place) AS place
-        FROM (SELECT word, unnest(range(1, len(tokens))) AS place, unnest(tokens[:-2]) AS a, unnest(tokens[2:]) AS b
-              FROM encoded) pairs
-        JOIN merges USING (a, b)
+        SELECT word, arg_min(pair, rank) AS pair, chr((983040 + min(rank))::INTEGER) AS merged
+        FROM (SELECT word, unnest(parts[:-2]) || unnest(parts[2:]) AS pair
+              FROM (SELECT word, string_split(tokens, '') AS parts FROM encoded)) pairs
+        JOIN merges USING (pair)
         GROUP BY word) b USING (word)
 )
 SELECT tokens FROM encoded ORDER BY word
@@ -106,17 +114,21 @@ def word_starts(characters: np.ndarray, at: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _characters(tokens: Sequence[int]) -> str:
+    return "".join(chr(TOKEN_CHARACTERS + token) for token in tokens)
+
+
 class BpeCodec:
     """Encodes and decodes lists of words by DuckDB queries over one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        merges = [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items()
+        merges = [(_characters([ranks[t[:k]], ranks[t[k:]]]), rank) for t, rank in ranks.items()
                   for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
-        a, b, rank = (pa.array(c, pa.int32()) for c in zip(*merges)) if merges else [pa.array([], pa.int32())] * 3
-        self._table("merges", pa.table({"a": a, "b": b, "rank": rank.cast(pa.int64())}))
+        self._table("merges", pa.table({"pair": pa.array([pair for pair, _ in merges], pa.string()),
+                                        "rank": pa.array([rank for _, rank in merges], pa.int64())}))
         self._table("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()),
                                             "hex": [t.hex() for t in ranks]}))
 
@@ -131,12 +143,10 @@ class BpeCodec:
         left = [k for k, ids in enumerate(out) if ids is None]
         for first in range(0, len(left), QUERY_WORDS):
             part = left[first:first + QUERY_WORDS]
-            lengths = np.cumsum([0, *(len(words[k]) for k in part)]).astype(np.int32)
-            tokens = self.byte_tokens[np.frombuffer(b"".join(words[k] for k in part), np.uint8)]
-            self._table("words", pa.table({"word": np.arange(len(part)), "tokens": pa.ListArray.from_arrays(
-                pa.array(lengths), pa.array(tokens.astype(np.int64)))}))
-            for k, (ids,) in zip(part, self.db.execute(ENCODE_SQL).fetchall()):
-                out[k] = ids
+            tokens = [_characters(self.byte_tokens[np.frombuffer(words[k], np.uint8)]) for k in part]
+            self._table("words", pa.table({"word": np.arange(len(part)), "tokens": tokens}))
+            for k, (merged,) in zip(part, self.db.execute(ENCODE_SQL).fetchall()):
+                out[k] = [ord(c) - TOKEN_CHARACTERS for c in merged]
         return out
 
     def decode(self, tokens: Sequence[Sequence[int]]) -> list[bytes]:
