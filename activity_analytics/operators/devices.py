@@ -18,6 +18,7 @@ from .dedup import earliest_per_key, launch_order
 
 SESSION_GAP_MS = 30 * 60 * 1000
 HOUR_MS = 60 * 60 * 1000
+MINUTE_MS = 60_000
 
 
 def _slot(width_ms: int) -> Column:
@@ -129,8 +130,9 @@ def device_clock_offsets(uploads: DataFrame) -> DataFrame:
     """Median of client time minus receive time per device: ``mid, uploads, offset_ms``.
 
     Uploads count once per id, and only with a usable log, a device id and a client
-    time of 1 to 15 digits. Equal offsets are counted before they are put in order,
-    and a running count finds the middle, so no device's offsets are held in memory.
+    time of 1 to 15 digits. Equal offsets are counted first, then those of each minute;
+    only the minutes that hold the middle are put in order, so one device's offsets are
+    spread over many tasks.
     """
     timed = uploads.where(F.col("client_time").rlike(r"\A[0-9]{1,15}\z"))
     logs = decode_form_logs(timed, keep=("upload_id", "received_ms", "client_time"))
@@ -138,9 +140,15 @@ def device_clock_offsets(uploads: DataFrame) -> DataFrame:
     offsets = where_computed(bound.select("upload_id", "mid", (F.col("client_time").cast("long") - F.col("received_ms"))
                                           .alias("offset")), F.col("mid").isNotNull()).dropDuplicates(["upload_id"])
 
-    device = Window.partitionBy("mid")
     counted = offsets.groupBy("mid", "offset").agg(F.count(F.lit(1)).alias("n")) \
-        .withColumn("up_to", F.sum("n").over(device.orderBy("offset"))).withColumn("uploads", F.sum("n").over(device))
+        .withColumn("minute", F.floor(F.col("offset") / MINUTE_MS))
     # The middle places, counted from 1, are (uploads + 1) div 2 and uploads div 2 + 1.
-    middle = counted.where("up_to >= (uploads + 1) div 2 and up_to - n < uploads div 2 + 1")
+    holds_middle = "up_to >= (uploads + 1) div 2 and up_to - n < uploads div 2 + 1"
+    device = Window.partitionBy("mid")
+    minutes = counted.groupBy("mid", "minute").agg(F.sum("n").alias("n")) \
+        .withColumn("up_to", F.sum("n").over(device.orderBy("minute"))).withColumn("uploads", F.sum("n").over(device)) \
+        .where(holds_middle).select("mid", "minute", "uploads", (F.col("up_to") - F.col("n")).alias("before"))
+    within = Window.partitionBy("mid", "minute").orderBy("offset")
+    middle = counted.join(minutes, ["mid", "minute"]) \
+        .withColumn("up_to", F.col("before") + F.sum("n").over(within)).where(holds_middle)
     return middle.groupBy("mid").agg(F.max("uploads").alias("uploads"), F.avg("offset").alias("offset_ms"))

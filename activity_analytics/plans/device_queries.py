@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import EVENT_TOPIC, LAUNCH_TEXT_FIELDS, STARTUP_TOPIC
-from ..operators import archive, devices, launches
+from ..operators import archive, devices, launches, recommendations
 from ..session import new_work_dir
 from ..sources import files
 from ..sources.tables import ARCHIVE_LINES, DAU_DETAIL, SEEN_DEVICES, TOPIC_RECORDS, UPLOADS, read_table
@@ -53,6 +53,13 @@ def view_to_cart_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.view_to_cart_funnel(events)
 
 
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten further products for every device, from what devices with similar actions turned to."""
+    records = read_table(spark, data_dir, TOPIC_RECORDS)
+    return recommendations.item_recommendations(
+        launches.parse_event_logs(records, keep=(), fields=("mid",), int_fields=("itemid",)))
+
+
 def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each device's clock is ahead of the collectors', by the median over its uploads."""
     return devices.device_clock_offsets(read_table(spark, data_dir, UPLOADS))

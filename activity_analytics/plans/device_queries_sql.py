@@ -59,6 +59,21 @@ SELECT log_date, itemid, count(*) AS viewers, count(*) FILTER (WHERE EXISTS (
            AND c.mid = v.mid AND c.ts >= v.ts)) AS carted
 FROM views v GROUP BY ALL"""
 
+ITEM_RECOMMENDATIONS_SQL = f"""WITH {BOUND_EVENTS_SQL},
+used AS (SELECT DISTINCT mid, itemid FROM events WHERE itemid IS NOT NULL),
+items AS (SELECT itemid, count(*) AS users FROM used GROUP BY itemid),
+together AS (SELECT a.itemid, b.itemid AS other, count(*) AS n FROM used a JOIN used b USING (mid) GROUP BY ALL),
+likeness AS (
+  SELECT t.itemid, t.other, 1000000 * t.n // (i.users + o.users - t.n) AS likeness
+  FROM together t JOIN items i ON i.itemid = t.itemid JOIN items o ON o.itemid = t.other
+),
+scores AS (
+  SELECT u.mid, l.other AS itemid, sum(l.likeness)::BIGINT AS score FROM used u JOIN likeness l USING (itemid)
+  WHERE NOT EXISTS (SELECT 1 FROM used x WHERE x.mid = u.mid AND x.itemid = l.other) GROUP BY ALL
+)
+SELECT mid, (row_number() OVER (PARTITION BY mid ORDER BY score DESC, itemid))::INTEGER AS item_rank, itemid, score
+FROM scores WHERE score > 0 QUALIFY item_rank <= 10"""
+
 RESEND_LOST_LOGS_SQL = f"""WITH archived AS (
   SELECT DISTINCT CASE WHEN contains(line, 'startup') THEN 'app_startup' ELSE 'app_event' END AS topic, line AS value
   FROM archive_lines

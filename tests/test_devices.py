@@ -9,7 +9,7 @@ from statistics import median
 import duckdb
 import pytest
 
-from activity_analytics.operators import archive, devices
+from activity_analytics.operators import archive, devices, recommendations
 from activity_analytics.plans import device_queries
 from tests.collector_reference import first_log_param, form_decode, json_object
 from tests.conftest import assert_same_rows, data_dir
@@ -74,3 +74,14 @@ def test_nothing_is_lost_after_a_resend(spark):
     lost = archive.lost_logs(lines, records)
     assert_same_rows(lost.collect(), [("app_startup", '{"type":"startup"}'), ("app_event", '{"b":2}')])
     assert archive.lost_logs(lines, records.unionByName(lost)).count() == 0
+
+
+def test_recommended_items_are_new_to_the_device(spark):
+    # Made-up use: a and b share item 1; c used everything; d shares nothing with anyone but c.
+    rows = [("a", 1), ("a", 1), ("a", None), ("b", 1), ("b", 2), ("c", 1), ("c", 2), ("c", 3), ("d", 3), (None, None)]
+    actions = spark.createDataFrame(rows, "mid string, itemid int")
+    found = recommendations.item_recommendations(actions)
+    assert_same_rows(found.collect(), [("a", 1, 2, 666_666), ("a", 2, 3, 250_000), ("b", 1, 3, 583_333),
+                                       ("d", 1, 2, 333_333), ("d", 2, 1, 250_000)])
+    assert recommendations.item_recommendations(actions, k=1).count() == 3
+    assert recommendations.item_recommendations(actions.limit(0)).count() == 0
