@@ -3,9 +3,9 @@
 Common words (anchors) are spread evenly over running text but rare in menus and
 other clutter. Each anchor and the next three words that are no anchors form one
 signature. A text's fingerprint is the set of its signatures; two texts are as alike
-as their sets (Jaccard). Sets are put into partitions by length, each ``LENGTH_STEP``
-times as long as the one before; sets whose partitions lie too far apart cannot be
-alike and are not compared.
+as their sets (Jaccard). To find all similar texts, sets are put into partitions by length,
+each ``LENGTH_STEP`` times as long as the one before. Sets whose partitions lie too far apart
+cannot be alike, and two sets in reach are only compared if they share one of their rarest signatures.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.barrier import computed_once
+from ..sources.staging import staged
 
 # Articles, prepositions, conjunctions and forms of "to be" in English, French, German and Spanish.
 ANCHORS = (
@@ -26,8 +27,6 @@ ANCHORS = (
 ).split()
 CHAIN = 3
 LENGTH_STEP = 1.25
-# Sets that can be no more alike than this are not compared; their likeness counts as 0.
-LEAST_LIKENESS = 0.05
 
 
 def spot_signatures(text: Column) -> Column:
@@ -69,11 +68,48 @@ def length_partition(signatures: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two signature sets; 0 if their length partitions rule out ``LEAST_LIKENESS``."""
-    reach = math.ceil(-math.log(LEAST_LIKENESS) / math.log(LENGTH_STEP))
+    """Jaccard similarity of two signature sets."""
     common = F.size(F.array_intersect(a, b))
-    return F.when(F.abs(length_partition(a) - length_partition(b)) > reach, 0.0) \
-        .otherwise(common / (F.size(a) + F.size(b) - common))
+    return common / (F.size(a) + F.size(b) - common)
+
+
+def fingerprint_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, class_id`` and the ``signatures`` per row; rows with equal fingerprints share the smallest of their ids.
+
+    An id names one text; repeated rows change nothing.
+    """
+    own = staged(docs.select(F.col(id_col).alias("id"), spot_signatures(F.col(text_col)).alias("signatures")), "signatures")
+    classes = own.groupBy("signatures").agg(F.min("id").alias("class_id"))
+    return own.join(classes, "signatures").select("id", "class_id", "signatures")
+
+
+def similar_classes(classes: DataFrame, least: float = 0.8) -> DataFrame:
+    """``class_id, other_id, likeness`` for all pairs of different fingerprints at least ``least`` alike.
+
+    ``classes`` comes from :func:`fingerprint_classes`, which also tells the members of each
+    class. The smaller id of a pair comes first. Rows without an id take no part.
+
+    Two sets of likeness ``least`` share so many signatures that they must share one of the
+    first few in any common order. With the rarest first, few other sets have those.
+    """
+    sets = staged(classes.where("id = class_id").select("class_id", "signatures").dropDuplicates(["class_id"]), "signature-sets")
+    single = sets.select("class_id", F.size("signatures").alias("size"), length_partition(F.col("signatures")).alias("part"),
+                         F.explode("signatures").alias("signature"))
+    often = single.groupBy("signature").agg(F.count(F.lit(1)).alias("often"))
+    ranked = single.join(often, "signature").groupBy("class_id", "size", "part") \
+        .agg(F.array_sort(F.collect_list(F.struct("often", "signature"))).alias("ranked"))
+    # A small allowance keeps rounding from shortening the part that must be shared.
+    leading = F.slice("ranked", 1, (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1).cast("int"))
+    keys = staged(ranked.select("class_id", "size", "part", F.explode(leading["signature"]).alias("signature")), "rare-signatures")
+    reach = math.ceil(-math.log(least) / math.log(LENGTH_STEP) - 1e-9)
+    near = keys.withColumn("part", F.explode(F.sequence(F.col("part") - reach, F.col("part") + reach))) \
+        .withColumnsRenamed({"class_id": "other_id", "size": "other_size"})
+    pairs = keys.join(near, ["signature", "part"]).where("class_id < other_id") \
+        .where(F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-9).select("class_id", "other_id").distinct()
+    others = sets.toDF("other_id", "other_signatures")
+    compared = pairs.join(sets, "class_id").join(others, "other_id") \
+        .select("class_id", "other_id", likeness(F.col("signatures"), F.col("other_signatures")).alias("likeness"))
+    return compared.where(F.col("likeness") >= least)
 
 
 def compare_versions(texts: DataFrame) -> DataFrame:
