@@ -10,6 +10,7 @@ from ..operators.launches import dated_launches, parse_startup_logs
 from ..session import new_work_dir
 from ..sources.device_sets import ActiveDeviceSets, AreaSketches
 from ..sources.history_store import DeviceHistory
+from ..sources.seen_table import SeenTable
 from ..sources.tables import DAU_DETAIL, SEEN_DEVICES, TOPIC_RECORDS, read_table
 from . import hourly_corrections as hourly
 from .batch_jobs import detail_store
@@ -23,6 +24,15 @@ def trailing_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.trailing()
 
 
+def seen_set_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per date in the seen set, stored in buckets, and those that the topic's launches add to it."""
+    path = new_work_dir(spark, "seen_set_growth")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = SeenTable(spark, path.rsplit("/", 1)[1].replace("-", "_"), path, buckets)
+    table.add(read_table(spark, data_dir, SEEN_DEVICES))
+    return table.growth(dated_launches(read_table(spark, data_dir, TOPIC_RECORDS), keep=(), fields=("mid",)))
+
+
 def area_return_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many of an area's devices are active there again 1 to 7 days later, from stored sketches."""
     sketches = AreaSketches(spark, new_work_dir(spark, "area_return_estimates"))

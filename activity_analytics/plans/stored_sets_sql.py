@@ -11,6 +11,12 @@ SELECT strftime(d.day, '%Y-%m-%d') AS log_date, count(DISTINCT a.mid) FILTER (WH
 FROM (SELECT DISTINCT day FROM active) d JOIN active a ON a.day <= d.day AND a.day > d.day - 30
 GROUP BY d.day"""
 
+SEEN_SET_GROWTH_SQL = f"""WITH {BOUND_LAUNCHES_SQL},
+stored AS (SELECT DISTINCT log_date, mid FROM seen_devices WHERE log_date IS NOT NULL AND mid IS NOT NULL),
+added AS (SELECT log_date, mid FROM launches EXCEPT SELECT log_date, mid FROM stored)
+SELECT log_date, sum(s)::BIGINT AS stored, sum(a)::BIGINT AS added
+FROM (SELECT log_date, 1 AS s, 0 AS a FROM stored UNION ALL SELECT log_date, 0, 1 FROM added) GROUP BY log_date"""
+
 # The exact counts that the estimates must be close to, and the devices active on either date.
 EXACT_AREA_RETURNS_SQL = f"""WITH {BOUND_LAUNCHES_SQL},
 active AS (SELECT DISTINCT log_date::DATE AS day, area, mid FROM launches),

@@ -8,6 +8,7 @@ from activity_analytics.operators import launches
 from activity_analytics.plans import collector_queries, detail_metrics, table_jobs, topic_metrics
 from activity_analytics.schemas import SEEN_SCHEMA
 from activity_analytics.sources.batch_log import read_batches, write_batch
+from activity_analytics.sources.seen_table import SeenTable
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
 
@@ -66,3 +67,25 @@ def test_seen_state_read_lists_only_its_dates_and_prunes_batches(spark, tmp_path
     text = plan_text(state)
     assert "PartitionFilters" in text and "batch" in text
     assert [tuple(r) for r in state.select("log_date", "mid").collect()] == [("2024-03-04", "m1")]
+
+
+def test_join_with_the_seen_table_leaves_it_in_place(spark, tmp_path):
+    path, threshold = str(tmp_path / "it's seen"), "spark.sql.autoBroadcastJoinThreshold"
+    pairs = [("2024-03-04", "a"), ("2024-03-04", "a"), ("2024-03-05", "a"), (None, "b"), ("2024-03-05", None)]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = SeenTable(spark, "seen_in_place", path, buckets)
+    dated = spark.createDataFrame(pairs, "log_date string, mid string")
+    table.add(dated)
+    table.add(dated)
+    assert sorted(map(tuple, table.read().collect())) == [("2024-03-04", "a"), ("2024-03-05", "a")]
+    again = SeenTable(spark, "seen_again", path, buckets)  # as another session would open it
+    later = spark.createDataFrame([("2024-03-05", "a"), ("2024-03-05", "c")], "log_date string, mid string")
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        unseen = again.unseen(later)
+        stored_side = plan_text(unseen).split("Scan ExistingRDD")[1]
+        assert [tuple(r) for r in unseen.collect()] == [("2024-03-05", "c")]
+    finally:
+        spark.conf.set(threshold, before)
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
